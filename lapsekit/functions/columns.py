@@ -66,13 +66,16 @@ def parse_short_date(c: ColumnOrName, strict: bool = True) -> Column:
     job; otherwise it gives null.
     """
     c = _col(c)
-    parsed = F.try_to_date(c, "d/M/yy")
-    parsed = F.when(F.year(parsed) >= _PIVOT_YEAR, F.add_months(parsed, -1200)).otherwise(parsed)
-    good = c.rlike(_SHORT_DATE_TEXT) & parsed.isNotNull()
+    # The formatter parse is the costly part, so it appears once: the century
+    # shift is read from the year digits, and a failed parse falls through to
+    # the error inside ``coalesce``.
+    two_digit_year = F.substring_index(c, "/", -1).cast("int")
+    shift = F.when(two_digit_year >= F.lit(_PIVOT_YEAR % 100), F.lit(-1200)).otherwise(F.lit(0))
+    parsed = F.when(c.rlike(_SHORT_DATE_TEXT), F.add_months(F.try_to_date(c, "d/M/yy"), shift))
     if strict:
         bad = F.raise_error(F.concat(F.lit("not a d/m/yy date: '"), c, F.lit("'")))
-        return F.when(c.isNull(), F.lit(None).cast("date")).when(good, parsed).otherwise(bad.cast("date"))
-    return F.when(good, parsed)
+        return F.when(c.isNotNull(), F.coalesce(parsed, bad.cast("date")))
+    return parsed
 
 
 def days_between(later, earlier) -> Column:

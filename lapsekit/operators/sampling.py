@@ -1,19 +1,24 @@
 """Seeded samples of an exact size, the same under any partitioning.
 
 Each key gets a 64-bit hash of (seed, key); the sample is the ``k`` keys with
-the smallest hashes, ``k = round_half_even(fraction * n)``. To find the
-boundary without sorting every key in one task, keys are counted per hash
-bucket (the top bits of the hash): whole buckets below the boundary are taken,
-and only the single boundary bucket is ranked. The bucket histogram has at
-most ``2**bucket_bits`` rows, so its size is bounded whatever the data size.
+the smallest (hash, key) pairs, ``k = round_half_even(fraction * n)``. The
+k-th pair is a threshold, and a key is in the sample when its pair is at or
+below it: one comparison per key, with no join and no sort of all keys.
+
+To find the threshold without sorting every key in one task, keys are counted
+per hash bucket (the top bits of the hash, so buckets are ordered like the
+hashes): the cumulative counts name the bucket that holds the k-th pair, and
+only that bucket's keys are sorted. The histogram has at most
+``2**bucket_bits`` rows whatever the data size, and the boundary bucket holds
+about ``n / 2**bucket_bits`` keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 20
+BUCKET_BITS = 16
 
 
 def sample_hash(key: str, seed: int) -> Column:
@@ -29,37 +34,33 @@ def flag_sample(keys: DataFrame, key: str, fraction: float, seed: int, out: str
                 bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Add ``out`` = 1 for exactly ``round(fraction * n)`` of the distinct keys, else 0.
 
-    ``keys`` must hold each key once.
+    ``keys`` must hold each key once; its other columns are kept.
     """
-    h = sample_hash(key, seed)
-    hashed = keys.withColumns({"__h": h, "__bucket": F.shiftrightunsigned(h, 64 - bucket_bits)})
-    hist = hashed.groupBy("__bucket").count().collect()
-    counts = sorted((r["__bucket"] ^ (1 << (bucket_bits - 1)), r["__bucket"], r["count"]) for r in hist)
-    n = sum(c for _, _, c in counts)
+    h = F.col("__h")
+    hashed = keys.withColumn("__h", sample_hash(key, seed))
+    # An arithmetic shift keeps the signed order of the hashes.
+    bucket = F.shiftright(h, 64 - bucket_bits)
+    hist = sorted((r["b"], r["n"]) for r in
+                  hashed.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect())
+    n = sum(c for _, c in hist)
     k = exact_size(n, fraction)
-    # Buckets are compared as signed longs of the hash, i.e. by the flipped top bit.
-    taken, boundary, need = 0, None, 0
-    below: list[int] = []
-    for _, bucket, c in counts:
-        if taken + c <= k:
-            below.append(bucket)
-            taken += c
-            if taken == k:
-                break
-        else:
-            boundary, need = bucket, k - taken
-            break
-    in_below = F.col("__bucket").isin(below) if below else F.lit(False)
-    if boundary is None:
-        flagged = hashed.withColumn(out, F.when(in_below, 1).otherwise(0))
+    if k <= 0:
+        flag = F.lit(0)
+    elif k >= n:
+        flag = F.lit(1)
     else:
-        edge = hashed.filter(F.col("__bucket") == F.lit(boundary))
-        rank = F.row_number().over(Window.partitionBy("__bucket").orderBy("__h", key))
-        chosen = edge.withColumn("__r", rank).filter(F.col("__r") <= need).select(
-            key, F.lit(1).alias("__edge"))
-        flagged = hashed.join(chosen, key, "left").withColumn(
-            out, F.when(in_below | F.col("__edge").isNotNull(), 1).otherwise(0)).drop("__edge")
-    return flagged.drop("__h", "__bucket")
+        before = 0
+        for b, c in hist:
+            if before + c >= k:
+                boundary, rank = b, k - before
+                break
+            before += c
+        edge = (hashed.filter(bucket == F.lit(boundary)).select("__h", key)
+                .orderBy("__h", key).offset(rank - 1).limit(1).first())
+        t_hash, t_key = edge["__h"], edge[key]
+        at_or_below = (h < F.lit(t_hash)) | ((h == F.lit(t_hash)) & (F.col(key) <= F.lit(t_key)))
+        flag = F.when(at_or_below, 1).otherwise(0)
+    return hashed.withColumn(out, flag.cast("int")).drop("__h")
 
 
 def sample_exact(keys: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

@@ -18,7 +18,6 @@ code generation with no Python on the executors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -96,36 +95,42 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
     """Fit the penalised-intercept logistic regression on rows without null features.
 
     ``label`` is 0/1. Training data with a single class is rejected.
+
+    Each pass over the rows returns the objective, gradient and Hessian at one
+    point. A damped Newton step proposes the next point, and the next pass
+    evaluates everything there at once, so accepting a step costs no extra
+    pass; only a rejected step (rare near the optimum) halves and re-evaluates.
     """
     features = tuple(features)
     d = len(features) + 1
-    train = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)],
+    names = [f"x{i}" for i in range(d - 1)]
+    train = df.select(*[F.col(c).cast("double").alias(n) for n, c in zip(names, features)],
                       F.col(label).cast("double").alias("t"))
     train = train.dropna().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        xs = [F.col(f"x{i}") for i in range(d - 1)] + [F.lit(1.0)]
         counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("pos")).first()
         if not counts["n"] or counts["pos"] in (0, counts["n"]):
             raise ValueError("training data must contain both classes")
 
-        def margin(theta: np.ndarray) -> Column:
-            m = F.lit(0.0)
-            for x, th in zip(xs, theta):
-                m = m + x * F.lit(float(th))
-            return m
-
-        def loss_expr(theta: np.ndarray) -> Column:
-            y = F.col("t") * 2.0 - 1.0
-            return F.sum(_softplus(-y * margin(theta)))
-
-        def step_stats(theta: np.ndarray):
-            m = margin(theta)
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-            r, wgt = p - F.col("t"), p * (F.lit(1.0) - p)
-            aggs = [loss_expr(theta).alias("loss")]
-            aggs += [F.sum(r * xs[j]).alias(f"g{j}") for j in range(d)]
-            aggs += [F.sum(wgt * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d) for k in range(j, d)]
-            row = train.agg(*aggs).first()
+        def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            # Margin, then probability, as their own projections: every sum
+            # below multiplies plain columns and stays in generated code.
+            m = F.lit(float(theta[-1]))
+            for n, th in zip(names, theta[:-1]):
+                m = m + F.col(n) * F.lit(float(th))
+            with_margin = train.select(*names, "t", m.alias("m"))
+            with_p = with_margin.select(
+                *names, "t", "m", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))).alias("p"))
+            signed = (F.col("t") * 2.0 - 1.0) * F.col("m")
+            terms = with_p.select(
+                *names, _softplus(-signed).alias("loss"), (F.col("p") - F.col("t")).alias("r"),
+                (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w"))
+            xs = [F.col(n) for n in names] + [F.lit(1.0)]
+            aggs = [F.sum("loss").alias("loss")]
+            aggs += [F.sum(F.col("r") * xs[j]).alias(f"g{j}") for j in range(d)]
+            aggs += [F.sum(F.col("w") * xs[j] * xs[k]).alias(f"h{j}_{k}")
+                     for j in range(d) for k in range(j, d)]
+            row = terms.agg(*aggs).first()
             g = np.array([row[f"g{j}"] for j in range(d)]) + theta
             h = np.eye(d)
             for j in range(d):
@@ -135,20 +140,20 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
             return row["loss"] + 0.5 * float(theta @ theta), g, h
 
         theta = np.zeros(d)
+        f, g, h = evaluate(theta)
         for _ in range(max_iter):
-            f, g, h = step_stats(theta)
             step = -np.linalg.solve(h, g)
             decrement = float(-(g @ step))
             if decrement / 2 <= tol * max(1.0, abs(f)):
                 break
             t = 1.0
-            while t > 1e-10:
+            while True:
                 cand = theta + t * step
-                f_new = train.agg(loss_expr(cand).alias("l")).first()["l"] + 0.5 * float(cand @ cand)
-                if f_new <= f - 1e-4 * t * decrement or not math.isfinite(f):
+                f_new, g_new, h_new = evaluate(cand)
+                if f_new <= f - 1e-4 * t * decrement or t <= 1e-10:
                     break
                 t /= 2
-            theta = theta + t * step
+            theta, f, g, h = cand, f_new, g_new, h_new
         return LinearModel(features, tuple(float(v) for v in theta[:-1]), float(theta[-1]))
     finally:
         train.unpersist()

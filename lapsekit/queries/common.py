@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsekit.config import DEFAULT_CONFIG, ChurnConfig
 from lapsekit.plans.features import Preprocessing, fit_preprocessing
 from lapsekit.session import new_table_path, write_table
-from lapsekit.sources.ledger import keyed, read_table, typed_ledger
+from lapsekit.sources.ledger import keyed, read_ledger_table, typed_ledger
 
 TRAINING_LEDGER = "bet_ledger"
 SCORING_LEDGER = "scoring_ledger"
 
 
 def raw_ledger(spark: SparkSession, folder: str, name: str = TRAINING_LEDGER) -> DataFrame:
-    return read_table(spark, folder, name)
+    return read_ledger_table(spark, folder, name)
 
 
 def typed(spark: SparkSession, folder: str, name: str = TRAINING_LEDGER) -> DataFrame:
     """The typed ledger: null tokens and NaN removed, dates parsed."""
-    return typed_ledger(read_table(spark, folder, name))
+    return typed_ledger(read_ledger_table(spark, folder, name))
 
 
 def keyed_typed(spark: SparkSession, folder: str, name: str = TRAINING_LEDGER) -> DataFrame:

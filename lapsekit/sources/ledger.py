@@ -23,6 +23,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A scan has as many tasks as its files have splits, and a file written as a
+    single row group is one split however large it is. Such an input is dealt
+    round-robin over the cores so that typing and map-side aggregation run in
+    parallel. An input that already has enough splits (any large table) is
+    returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_ledger_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A ledger table spread over the cluster's cores (see ``spread``)."""
+    return spread(read_table(spark, folder, name))
+
+
 def normalize_nulls(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Null tokens in text columns and NaN in double columns become true nulls."""
     text = [c for c in (*DATE_COLUMNS, *TEXT_COLUMNS) if c in df.columns]
@@ -49,7 +69,7 @@ def keyed(df: DataFrame, key: str = "customer_key") -> DataFrame:
 
 
 def load_typed_ledger(spark: SparkSession, folder: str, name: str = "bet_ledger") -> DataFrame:
-    return typed_ledger(read_table(spark, folder, name))
+    return typed_ledger(read_ledger_table(spark, folder, name))
 
 
 # --- raw export lines -----------------------------------------------------------------------
@@ -64,6 +84,9 @@ def _field(parts: Column, i: int) -> Column:
     return null_tokens_to_null(F.when(F.size(parts) > i, F.get(parts, i)))
 
 
+RECORD_FIELDS = EXPORT_FIELDS[:-1]
+
+
 def parse_export_lines(lines: DataFrame, line_col: str = "line",
                        line_no_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Parse semicolon-separated export lines into typed records and rejected lines.
@@ -74,26 +97,39 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line",
     returned in the second table with its ``line_no``, text and reason. The
     segment field is not kept.
     """
+    staged = stage_export_lines(lines, line_col, line_no_col)
+    records = staged.filter(F.col("reason").isNull()).select("line_no", *RECORD_FIELDS)
+    rejected = staged.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    return records, rejected
+
+
+def stage_export_lines(lines: DataFrame, line_col: str = "line",
+                       line_no_col: str = "line_no") -> DataFrame:
+    """Every record line with its parsed fields and, for a rejected line, the reason.
+
+    The line is split once, each field is cut out once and each parse runs once:
+    every step is its own projection, so no expression is evaluated again for
+    each place that uses its result.
+    """
     line = F.col(line_col)
     body = lines.filter((line != F.lit(HEADER)) & (F.trim(line) != F.lit("")))
-    parts = F.split(line, ";", -1)
-    raw = {name: _field(parts, i) for i, name in enumerate(EXPORT_FIELDS)}
-    parsed = {
-        "customer_key": try_integer(raw["customer_key"]),
-        **{d: parse_short_date(raw[d], strict=False) for d in DATE_COLUMNS},
-        **{n: try_decimal(raw[n]) for n in _NUMBER_FIELDS},
+    split = body.select(F.col(line_no_col).alias("line_no"), line.alias("line"),
+                        F.split(line, ";", -1).alias("__parts"))
+    parts = F.col("__parts")
+    fields = split.select("line_no", "line", F.size(parts).alias("__n"),
+                          *[_field(parts, i).alias(f"__raw_{n}") for i, n in enumerate(RECORD_FIELDS)])
+    raw = {n: F.col(f"__raw_{n}") for n in RECORD_FIELDS}
+    parsers = {
+        "customer_key": lambda c: try_integer(c),
+        **{d: (lambda c: parse_short_date(c, strict=False)) for d in DATE_COLUMNS},
+        **{n: (lambda c: try_decimal(c)) for n in _NUMBER_FIELDS},
     }
-    reason = F.when(F.size(parts) > len(EXPORT_FIELDS), F.lit("more than 12 fields"))
-    for name in ("customer_key", *DATE_COLUMNS, *_NUMBER_FIELDS):
-        reason = reason.when(raw[name].isNotNull() & parsed[name].isNull(),
+    parsed = fields.select(
+        "line_no", "line", "__n",
+        *[raw[n].alias(f"__raw_{n}") for n in parsers],
+        *[(parsers[n](raw[n]) if n in parsers else raw[n]).alias(n) for n in RECORD_FIELDS])
+    reason = F.when(F.col("__n") > len(EXPORT_FIELDS), F.lit("more than 12 fields"))
+    for name in parsers:
+        reason = reason.when(F.col(f"__raw_{name}").isNotNull() & F.col(name).isNull(),
                              F.lit(f"unreadable {name}"))
-    staged = body.select(
-        F.col(line_no_col).alias("line_no"), line.alias("line"), reason.alias("reason"),
-        *[(parsed[n] if n in parsed else raw[n]).alias(n) for n in EXPORT_FIELDS[:-1]],
-    )
-    records = staged.filter(F.col("reason").isNull()).select(
-        "line_no", "customer_key", "registration_date", "year_of_birth", "gender",
-        "acquisition_channel_id", "transaction_date", "bet_nb", "bet_amount", "profit_loss",
-        "deposit_nb", "deposit_amount")
-    rejected = staged.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return records, rejected
+    return parsed.select("line_no", "line", reason.alias("reason"), *RECORD_FIELDS)

@@ -112,10 +112,9 @@ def test_made_up_lines(spark):
 
 
 def test_ingest_writes_records_and_quarantine(spark, small):
-    base = new_table_path(spark, "ingest_test")
     lines = spark.read.parquet(f"{small}/ledger_lines.parquet")
-    records, rejected = ingest_lines(lines, f"{base}/records", f"{base}/rejected")
+    records, rejected = ingest_lines(lines, new_table_path(spark, "ingest_test"))
     want_records, want_rejected = brute_force(lines.toPandas())
-    assert records.count() == len(want_records)
-    assert rejected.count() == len(want_rejected)
+    assert frame_rows(records.toPandas()) == frame_rows(want_records)
+    assert sorted(map(tuple, rejected.collect())) == sorted(want_rejected)
     assert read_ledger(spark, small).columns == ["line_no", *RECORD_COLUMNS]
