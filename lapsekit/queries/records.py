@@ -27,7 +27,9 @@ _ORDER = "transaction_date IS NULL, transaction_date, line_no"
 
 
 def _order() -> F.Column:
-    return C.ledger_order("transaction_date", "line_no")
+    # Parsed two-digit-year dates always fit the packed order, which keeps
+    # first/last aggregations hash-based with fixed-width buffers.
+    return C.packed_ledger_order("transaction_date", "line_no")
 
 
 # --- per-customer statistics ------------------------------------------------------------------
