@@ -8,6 +8,7 @@ keyed aggregation, and writes the table to the shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsekit.config import DEFAULT_CONFIG, FEATURES, KEY, LABEL
 from lapsekit.plans.features import churn_rates, customer_table, fit_preprocessing
@@ -113,3 +114,30 @@ CHURN_RATE_BY_CHANNEL_SQL = _rates_sql("acquisition_channel_id")
 CHURN_RATE_BY_AGE_BAND_SQL = _rates_sql("year_of_birth")
 CHURN_RATE_BY_TENURE_BAND_SQL = _rates_sql("customer_fidelity")
 
+
+
+def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of each model feature.
+
+    The feature table is unpivoted to (feature, value) pairs and aggregated per
+    feature: eight groups, each combined map-side, so every task sends at most
+    eight partial rows to the shuffle.
+    """
+    table = feature_table(spark, folder).select(KEY, *[F.col(c).cast("double") for c in FEATURES])
+    pairs = table.unpivot(KEY, list(FEATURES), "feature", "value")
+    position = F.array_position(F.array(*[F.lit(c) for c in FEATURES]), F.col("feature")) - 1
+    return pairs.groupBy("feature").agg(
+        F.count("value").alias("customers"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ).select(position.cast("int").alias("position"), "feature", "customers", "mean", "stddev",
+             "min", "max")
+
+
+FEATURE_SUMMARY_SQL = f"""{_FEATURES},
+pairs AS (UNPIVOT (SELECT customer_key, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURES)}
+  FROM features) ON {", ".join(FEATURES)} INTO NAME feature VALUE value)
+SELECT CAST(list_position([{", ".join(f"'{c}'" for c in FEATURES)}], feature) - 1 AS INTEGER) AS position,
+  feature, count(value) AS customers, avg(value) AS mean, stddev_samp(value) AS stddev,
+  min(value) AS min, max(value) AS max
+FROM pairs GROUP BY feature"""

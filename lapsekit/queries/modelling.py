@@ -153,6 +153,25 @@ def evaluate_accuracy(spark: SparkSession, folder: str) -> DataFrame:
                                     (F.col("true_pos") + F.col("true_neg")) / F.col("customers")))
 
 
+def score_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, mean predicted probability and observed churn rate per tenth of probability.
+
+    The scoring batch is scored with the stored classifier and compared with the
+    batch's own inactivity labels. Tenths are fixed probability ranges
+    ([0, 0.1), ..., [0.9, 1]), so no global sort is needed; customers without a
+    score are left out.
+    """
+    features = _features(spark, folder, common.SCORING_LEDGER)
+    scored = stored_classifier(spark, folder).score(features, keep=(KEY, LABEL)) \
+        .filter(F.col("probability").isNotNull())
+    tenth = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
+    return scored.groupBy(tenth.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col(LABEL).cast("double")).alias("churn_rate"),
+    )
+
+
 # --- reference SQL ----------------------------------------------------------------------------
 
 def _score_sql(features_sql: str, features_from: str = "features") -> str:
@@ -191,3 +210,8 @@ SELECT count(*) AS customers,
 FROM p"""
 PERSIST_MODEL_SQL = "SELECT feature, position, weight FROM model_coefficients"
 
+SCORE_DECILES_SQL = f"""{_BATCH_SCORED},
+p AS (SELECT target, {_PROBABILITY} AS probability FROM scored WHERE margin IS NOT NULL)
+SELECT CAST(least(floor(probability * 10), 9) AS INTEGER) AS tenth, count(*) AS customers,
+  avg(probability) AS mean_probability, avg(CAST(target AS DOUBLE)) AS churn_rate
+FROM p GROUP BY 1"""

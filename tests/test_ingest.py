@@ -11,6 +11,7 @@ import pytest
 from conftest import frame_rows
 from lapsekit.config import EXPORT_FIELDS, NULL_TOKENS
 from lapsekit.queries.ingest import ingest_lines, read_ledger
+from lapsekit.queries.quality import rejected_lines
 from lapsekit.session import new_table_path
 from lapsekit.sources.ledger import HEADER, parse_export_lines
 
@@ -118,3 +119,12 @@ def test_ingest_writes_records_and_quarantine(spark, small):
     assert frame_rows(records.toPandas()) == frame_rows(want_records)
     assert sorted(map(tuple, rejected.collect())) == sorted(want_rejected)
     assert read_ledger(spark, small).columns == ["line_no", *RECORD_COLUMNS]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rejected_lines_job(spark, request, which):
+    folder = request.getfixturevalue(which)
+    _, want_rejected = brute_force(spark.read.parquet(f"{folder}/ledger_lines.parquet").toPandas())
+    got = rejected_lines(spark, folder)
+    assert got.columns == ["line_no", "line", "reason"]
+    assert sorted(map(tuple, got.collect())) == sorted(want_rejected)

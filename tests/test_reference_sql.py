@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, frame_rows
-from lapsekit.queries import cleaning, customers, modelling, records, streams
+from lapsekit.queries import cleaning, customers, modelling, quality, records, streams
 
 CASES = [
     (records.agg_min, records.AGG_MIN_SQL),
@@ -74,6 +74,9 @@ CASES = [
     (modelling.evaluate_accuracy, modelling.EVALUATE_ACCURACY_SQL),
     (streams.stream_inactivity_label, streams.STREAM_INACTIVITY_LABEL_SQL),
     (streams.stream_activity_totals, streams.STREAM_ACTIVITY_TOTALS_SQL),
+    (quality.attribute_conflicts, quality.ATTRIBUTE_CONFLICTS_SQL),
+    (customers.feature_summary, customers.FEATURE_SUMMARY_SQL),
+    (modelling.score_deciles, modelling.SCORE_DECILES_SQL),
 ]
 
 
