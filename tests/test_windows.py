@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from lapsekit.functions.columns import ledger_order
 from lapsekit.operators.aggregates import agg_stat, first_row_per_key
@@ -30,13 +31,19 @@ def by_order(pdf):
     return pdf.assign(missing=pdf["d"].isna()).sort_values(["k", "missing", "d", "line_no"])
 
 
-def test_order_events_and_gaps(spark):
+@pytest.mark.parametrize("block_bits", [2, 20])
+def test_order_events(spark, block_bits):
     df, pdf = made_up_records(spark)
-    got = order_events(df, "k", "d", "line_no").toPandas().set_index("line_no")["position"]
+    got = order_events(df, "k", "d", "line_no", block_bits=block_bits).toPandas()
+    got = got.set_index("line_no")["position"]
     want = by_order(pdf.dropna(subset=["k"]))
     want = want.assign(position=want.groupby("k").cumcount() + 1).set_index("line_no")["position"]
     assert got.sort_index().tolist() == want.sort_index().tolist()
 
+
+def test_event_gaps(spark):
+    df, pdf = made_up_records(spark)
+
     gaps = event_gaps(df, "k", "d", "line_no").toPandas().set_index("line_no")["gap"]
     dated = pdf.dropna(subset=["k", "d"]).sort_values(["k", "d", "line_no"])
     prev = dated.groupby("k")["d"].shift()
