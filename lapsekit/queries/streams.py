@@ -1,9 +1,10 @@
 """Streaming jobs over the training ledger: running activity totals and current inactivity labels.
 
 Each job reads the ledger folder's table as a stream, runs it to the end of the
-available input (``availableNow``) with its checkpoint in the shared folder, and
-returns the current per-customer table. Run again with the same output and
-checkpoint folders, a job continues where it stopped.
+available input (``availableNow``) with its checkpoint in the shared folder,
+compacts the per-customer state into a snapshot and returns the current
+per-customer table. Run again with the same output and checkpoint folders, a
+job continues where it stopped.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from lapsekit.queries.records import INACTIVITY_LABEL_SQL
 from lapsekit.queries.sql_fragments import typed_cte
 from lapsekit.session import new_table_path
 from lapsekit.streaming.ledger_stream import (
-    activity_aggregates, activity_totals_table, current_state, ledger_stream, start_customer_stream,
+    ACTIVITY_COLUMNS, activity_aggregates, activity_totals_table, compact, current_state,
+    ledger_stream, start_customer_stream,
 )
 
 CFG = DEFAULT_CONFIG
@@ -32,6 +34,7 @@ def run_activity_totals(spark: SparkSession, source: str, output: str, checkpoin
     records = ledger_stream(spark, source, file_glob)
     query = start_customer_stream(records, activity_aggregates(), output, checkpoint)
     query.awaitTermination()
+    compact(spark, output, ACTIVITY_COLUMNS)
     return activity_totals_table(spark, output)
 
 
@@ -41,6 +44,7 @@ def run_inactivity_label(spark: SparkSession, source: str, output: str, checkpoi
     last = [F.max("transaction_date").alias("last_transaction_date")]
     query = start_customer_stream(ledger_stream(spark, source, file_glob), last, output, checkpoint)
     query.awaitTermination()
+    compact(spark, output, ["last_transaction_date"])
     state = current_state(spark, output, ["last_transaction_date"])
     return state.select(KEY, inactive_flag(F.col("last_transaction_date"), CFG).alias(LABEL))
 

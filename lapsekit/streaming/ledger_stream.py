@@ -4,10 +4,14 @@ The stream reads ledger files as they land in a folder, types the records
 exactly as the batch jobs do and maintains per-customer aggregates in Spark's
 state store (Structured Streaming aggregation, ``update`` output mode). Each
 micro-batch writes the customers whose aggregates changed to
-``<output>/batch_id=<n>``, overwriting that folder, so a micro-batch that is
-replayed after a failure rewrites the same rows: together with the query's
-checkpoint this gives exactly-once results across stops and restarts. The
-current table is the latest row of each customer over all batch folders.
+``<output>/changes/batch_id=<n>``, overwriting that folder, so a micro-batch
+that is replayed after a failure rewrites the same rows: together with the
+query's checkpoint this gives exactly-once results across stops and restarts.
+
+The current table is the latest row of each customer. So that reading it does
+not grow with the stream's history, ``compact`` writes it as a snapshot
+``<output>/snapshots/upto=<n>``; a read takes the newest complete snapshot and
+only the change folders after it.
 
 Late records need no watermark: the aggregates (counts, sums, maximum date)
 are order-insensitive, so a record with an old date that arrives late never
@@ -24,6 +28,8 @@ from lapsekit.config import KEY
 from lapsekit.sources.ledger import keyed, typed_ledger
 
 BATCH = "batch_id"
+CHANGES = "changes"
+SNAPSHOTS = "snapshots"
 
 
 def ledger_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -57,7 +63,7 @@ def start_customer_stream(records: DataFrame, aggregates: list[Column], output:
     """Start the per-customer aggregation; changed customers are written per micro-batch."""
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{output}/{CHANGES}/{BATCH}={batch_id}")
 
     writer = (records.groupBy(KEY).agg(*aggregates).writeStream
               .outputMode("update")
@@ -70,17 +76,62 @@ def start_customer_stream(records: DataFrame, aggregates: list[Column], output:
     return writer.start()
 
 
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str, complete_only: bool = False) -> list[int]:
+    """The numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``path`` (none if it is missing)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    numbers = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{prefix}="):
+            if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
+
+
 def current_state(spark: SparkSession, output: str, columns: list[str]) -> DataFrame:
-    """The latest written row of every customer (the customer's current aggregates)."""
-    changes = spark.read.parquet(output)
-    latest = changes.groupBy(KEY).agg(
+    """The latest row of every customer: the newest snapshot plus the changes written after it."""
+    snapshots = _numbered_dirs(spark, f"{output}/{SNAPSHOTS}", "upto", complete_only=True)
+    upto = snapshots[-1] if snapshots else None
+    later = [b for b in _numbered_dirs(spark, f"{output}/{CHANGES}", BATCH) if upto is None or b > upto]
+    parts = []
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={upto}")
+        parts.append(snapshot.select(KEY, *columns, F.lit(upto).cast("long").alias(BATCH)))
+    if later:
+        changes = spark.read.parquet(f"{output}/{CHANGES}").filter(F.col(BATCH) > F.lit(upto or -1))
+        parts.append(changes.select(KEY, *columns, F.col(BATCH).cast("long")))
+    if not parts:
+        raise FileNotFoundError(f"no state has been written under {output}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH)).alias("row"))
     return latest.select(KEY, *[F.col(f"row.{c}").alias(c) for c in columns])
 
 
+def compact(spark: SparkSession, output: str, columns: list[str]) -> None:
+    """Write the current state as a snapshot covering every change folder written so far.
+
+    A snapshot that was cut short has no ``_SUCCESS`` marker, is never read, and
+    is overwritten by the next compaction.
+    """
+    batches = _numbered_dirs(spark, f"{output}/{CHANGES}", BATCH)
+    snapshots = _numbered_dirs(spark, f"{output}/{SNAPSHOTS}", "upto", complete_only=True)
+    if not batches or (snapshots and snapshots[-1] >= batches[-1]):
+        return
+    current_state(spark, output, columns).write.mode("overwrite") \
+        .parquet(f"{output}/{SNAPSHOTS}/upto={batches[-1]}")
+
+
+ACTIVITY_COLUMNS = ["records", "bets", "stakes", "deposits", "deposited", "last_transaction_date"]
+
+
 def activity_totals_table(spark: SparkSession, output: str) -> DataFrame:
-    state = current_state(spark, output, ["records", "bets", "stakes", "deposits", "deposited",
-                                          "last_transaction_date"])
+    state = current_state(spark, output, ACTIVITY_COLUMNS)
     return state.select(
         KEY, "records",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("bets", "stakes", "deposits", "deposited")],

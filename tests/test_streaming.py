@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from lapsekit.queries.streams import (
     STREAM_ACTIVITY_TOTALS_SQL, run_activity_totals, run_inactivity_label,
 )
 from lapsekit.session import new_table_path
+from lapsekit.streaming.ledger_stream import ACTIVITY_COLUMNS, activity_totals_table, current_state
 
 
 def split_ledger(spark, folder: str, target: str):
@@ -70,3 +73,20 @@ def test_labels_see_late_records_once(spark, small, tmp_path):
     assert frame_rows(labels) == want
     assert frame_rows(again) == want
     assert isinstance(labels, pd.DataFrame) and len(labels) == labels["customer_key"].nunique()
+
+
+def test_state_is_compacted_and_cut_short_snapshots_are_ignored(spark, small, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    first, second, _ = split_ledger(spark, small, str(source))
+    base = new_table_path(spark, "compact_test")
+    output, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    write_part(first, str(source), "bet_ledger_1")
+    run_activity_totals(spark, str(source), output, checkpoint)
+    write_part(second, str(source), "bet_ledger_2")
+    want = frame_rows(run_activity_totals(spark, str(source), output, checkpoint).toPandas())
+    assert spark.read.parquet(f"{output}/snapshots").select("upto").distinct().count() == 2
+    # A snapshot whose write was cut short (no _SUCCESS marker) must not be read.
+    current_state(spark, output, ACTIVITY_COLUMNS).limit(3).write.parquet(f"{output}/snapshots/upto=999")
+    os.remove(f"{output.removeprefix('file:')}/snapshots/upto=999/_SUCCESS")
+    assert frame_rows(activity_totals_table(spark, output).toPandas()) == want
