@@ -76,16 +76,21 @@ def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on the 70 % training part, predict the 30 % holdout and report its accuracy."""
+    """Fit on the 70 % training part, predict the 30 % holdout and report its accuracy.
+
+    A holdout customer with a missing feature gets no prediction and counts as a miss.
+    """
     features = _features(spark, folder)
     flagged = flag_sample(features, KEY, CFG.train_fraction, CFG.seed, out="in_train")
     model = fit_logistic(flagged.filter(F.col("in_train") == 1))
-    holdout = flagged.filter(F.col("in_train") == 0)
-    scored = model.score(holdout, keep=(KEY, LABEL))
+    scored = model.score(flagged, keep=(KEY, LABEL, "in_train"))
+    holdout = F.col("in_train") == 0
     hit = F.coalesce((F.col("prediction") == F.col(LABEL)).cast("double"), F.lit(0.0))
-    counts = flagged.agg(F.count_if(F.col("in_train") == 1).alias("train_customers"),
-                         F.count_if(F.col("in_train") == 0).alias("holdout_customers"))
-    return counts.crossJoin(scored.agg(F.avg(hit).alias("accuracy")))
+    return scored.agg(
+        F.count_if(F.col("in_train") == 1).alias("train_customers"),
+        F.count_if(holdout).alias("holdout_customers"),
+        F.avg(F.when(holdout, hit)).alias("accuracy"),
+    )
 
 
 def persist_model(spark: SparkSession, folder: str) -> DataFrame:
