@@ -130,3 +130,36 @@ def test_lookup_of_unknown_values_is_null(spark):
 def test_unknown_column_fails_analysis(spark):
     with pytest.raises(AnalysisException):
         one_column(spark, ["x"]).select(C.null_tokens_to_null("missing")).collect()
+
+
+def python_short_date(text):
+    """Plain-Python reading of d/m/yy text, for comparison."""
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", text):
+        return None
+    d, m, y = (int(p) for p in text.split("/"))
+    try:
+        return dt.date(y + (1900 if y >= 69 else 2000), m, d)
+    except ValueError:
+        return None
+
+
+def test_short_dates_against_python_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    part = st.one_of(st.integers(0, 40).map(str), st.integers(0, 9).map(lambda i: f"0{i}"),
+                     st.sampled_from(["", "x", "123", " 1"]))
+    text = st.one_of(st.tuples(part, part, st.integers(0, 99).map(lambda y: f"{y:02d}"))
+                     .map(lambda t: "/".join(t)), st.text(max_size=8), st.none())
+    batches = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(text)
+    def collect(value):
+        batches.append(value)
+
+    collect()
+    got = results(one_column(spark, batches), C.parse_short_date("v", strict=False))
+    assert got == [python_short_date(v) for v in batches]
