@@ -23,19 +23,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+IDLE_SHARE = 4
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+    """``df`` dealt round-robin over the cores when its scan would leave most of them idle.
 
     A scan has as many tasks as its files have splits, and a file written as a
-    single row group is one split however large it is. Such an input is dealt
-    round-robin over the cores so that typing and map-side aggregation run in
-    parallel. An input that already has enough splits (any large table) is
-    returned unchanged, with no shuffle.
+    single row group is one split however large it is. When the scan has at
+    most a quarter as many splits as the cluster has cores, one round-robin
+    shuffle lets typing and map-side aggregation use every core. A scan with
+    more splits (any large table) is returned unchanged: there the extra
+    parallelism would not pay for shuffling the raw records. ``min_partitions``
+    forces a target instead.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if min_partitions is not None:
+        return df if splits >= min_partitions else df.repartition(min_partitions)
+    if splits * IDLE_SHARE > cores:
         return df
-    return df.repartition(target)
+    return df.repartition(cores)
 
 
 def read_ledger_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
