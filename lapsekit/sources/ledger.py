@@ -7,7 +7,7 @@ attributes repeated on every record. Dates and codes arrive as text; the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.config import (
@@ -82,6 +82,58 @@ def load_typed_ledger(spark: SparkSession, folder: str, name: str = "bet_ledger"
 
 # --- raw export lines -----------------------------------------------------------------------
 
+# Up to this many file splits, the per-split offsets are broadcast to the line scan
+# (a few dozen bytes per split of up to ``spark.sql.files.maxPartitionBytes``).
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+def export_lines_from_files(spark: SparkSession, path: str, skip_header: bool = True) -> DataFrame:
+    """The lines of the export files under ``path`` with their positions: ``line_no``, ``line``.
+
+    ``line_no`` numbers the record lines 1, 2, ... through the files in path
+    order, so it orders records the way the files list them. With
+    ``skip_header`` the first line of every file is dropped, whatever it holds.
+
+    Positions are exact without sorting lines: each line keeps its split (file
+    and start offset) and an id that runs without gaps inside the split; a
+    table with one row per split gives each split's offset (a running sum over
+    the splits only), and it is joined back to the lines.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"))
+    splits = lines.groupBy("__file", "__start").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    in_file = Window.partitionBy("__file").orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    header = F.lit(1 if skip_header else 0)
+    splits = splits.select(
+        "__file", "__start", "__first", "__n",
+        F.coalesce(F.sum("__n").over(in_file), F.lit(0)).alias("__file_offset"))
+    # Lines before each split over all files; the window runs over the split table only.
+    overall = Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, -1)
+    headers_before = Window.orderBy("__file", "__start").rowsBetween(Window.unboundedPreceding, 0)
+    splits = splits.select(
+        "__file", "__start", "__first", "__file_offset",
+        (F.coalesce(F.sum("__n").over(overall), F.lit(0))
+         - F.sum(F.when(F.col("__file_offset") == 0, header).otherwise(0)).over(headers_before))
+        .alias("__offset"))
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    located = lines.join(splits, ["__file", "__start"], "inner")
+    rank = F.col("__id") - F.col("__first")
+    in_file_no = F.col("__file_offset") + rank + 1
+    kept = located.filter(in_file_no > 1) if skip_header else located
+    return kept.select((F.col("__offset") + rank + 1).cast("long").alias("line_no"), "line")
+
+
+def read_export_files(spark: SparkSession, path: str,
+                      skip_header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Typed records and rejected lines of the ``;``-separated export files under ``path``."""
+    return parse_export_lines(export_lines_from_files(spark, path, skip_header))
+
+
 HEADER = ";".join(EXPORT_FIELDS)
 _KEY_FIELDS = ("customer_key",)
 _NUMBER_FIELDS = ("bet_nb", "bet_amount", "deposit_nb", "deposit_amount")

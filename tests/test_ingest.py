@@ -128,3 +128,30 @@ def test_rejected_lines_job(spark, request, which):
     got = rejected_lines(spark, folder)
     assert got.columns == ["line_no", "line", "reason"]
     assert sorted(map(tuple, got.collect())) == sorted(want_rejected)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_export_files_keep_exact_positions(spark, request, tmp_path, which):
+    from lapsekit.sources.ledger import export_lines_from_files, read_export_files
+
+    folder = request.getfixturevalue(which)
+    table = spark.read.parquet(f"{folder}/ledger_lines.parquet").toPandas().sort_values("line_no")
+    lines = [line for line in table["line"] if line != HEADER]
+    # Three export files, each starting with a header line.
+    cuts = [0, len(lines) // 3, 2 * len(lines) // 3, len(lines)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        with open(tmp_path / f"export_{i}.csv", "w", newline="\n") as f:
+            f.write("\n".join([HEADER, *lines[a:b]]) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = export_lines_from_files(spark, str(tmp_path)).toPandas().sort_values("line_no")
+        assert got["line_no"].tolist() == list(range(1, len(lines) + 1))
+        assert got["line"].tolist() == lines
+        records, rejected = read_export_files(spark, str(tmp_path))
+        numbered = pd.DataFrame({"line_no": range(1, len(lines) + 1), "line": lines})
+        want_records, want_rejected = brute_force(numbered)
+        assert frame_rows(records.toPandas()) == frame_rows(want_records)
+        assert sorted(map(tuple, rejected.collect())) == sorted(want_rejected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
