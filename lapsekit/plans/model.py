@@ -47,14 +47,15 @@ class LinearModel:
             m = m + F.lit(w) * F.col(name).cast("double")
         return m
 
-    def score(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
+    def score_columns(self) -> dict[str, Column]:
         """``prediction`` (1 when the margin is positive) and ``probability`` of class 1."""
         m = self.margin()
-        return df.select(
-            *keep,
-            F.when(m > 0, 1).when(m.isNotNull(), 0).alias("prediction"),
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(-m))).alias("probability"),
-        )
+        return {"prediction": F.when(m > 0, 1).when(m.isNotNull(), 0),
+                "probability": F.lit(1.0) / (F.lit(1.0) + F.exp(-m))}
+
+    def score(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
+        """The ``keep`` columns with ``prediction`` and ``probability``."""
+        return df.select(*keep, *[c.alias(n) for n, c in self.score_columns().items()])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(f, i, float(w)) for i, (f, w) in enumerate(zip(self.features, self.weights))]
