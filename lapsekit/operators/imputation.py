@@ -1,10 +1,11 @@
 """Learned fill values: the most frequent value of text and date columns, the mean of numbers.
 
 Statistics are global and weighted by record, so busy customers count more.
-All statistics of a table come from one aggregation pass; only one value per
-column reaches the driver. Text columns whose distinct values grow with the
-data (money text, free-form labels) are counted with a keyed aggregation
-instead of ``mode``, whose buffer holds every distinct value.
+Most frequent values come from counting (column, value) pairs with a keyed
+aggregation, so the work is spread over the distinct values; a global ``mode``
+would instead merge every task's map of distinct values in one final task.
+Means come from one global aggregation with fixed-size buffers. Only one value
+per column reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,24 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def mode_of(c: str) -> Column:
-    """Most frequent non-null value; ties go to the smallest."""
-    return F.mode(F.col(c), True)
-
-
 def mean_of(c: str) -> Column:
     return F.avg(F.col(c))
 
 
+_SORTABLE_TEXT = (T.StringType, T.DateType)
+
+
 def counted_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
-    """Most frequent non-null value of each text column by counting (value, count) pairs.
+    """Most frequent non-null value of each column (ties go to the smallest) by counting pairs.
 
-    The pairs are counted with a distributed aggregation; each column then keeps
-    its top pair (count descending, value ascending). Only one row per column
-    reaches the driver.
+    (column, value) pairs are counted with a distributed aggregation; each
+    column then keeps its top pair (count descending, value ascending). Values
+    travel as text, whose order matches the column's own for text and ISO
+    dates, the types this accepts. Only one row per column reaches the driver.
     """
     if not columns:
         return {}
+    types = {c: df.schema[c].dataType for c in columns}
+    wrong = [c for c, t in types.items() if not isinstance(t, _SORTABLE_TEXT)]
+    if wrong:
+        raise TypeError(f"most frequent values are learned for text and date columns, not {wrong}")
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("p")).select("p.name", "p.value").filter(F.col("value").isNotNull())
@@ -43,7 +47,7 @@ def counted_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     top = counts.groupBy("name").agg(
         F.min_by("value", F.struct((-F.col("count")).alias("c"), F.col("value").alias("v"))).alias("mode"))
     found = {r["name"]: r["mode"] for r in top.collect()}
-    return {c: found.get(c) for c in columns}
+    return {c: None if found.get(c) is None else _from_text(found[c], types[c]) for c in columns}
 
 
 @dataclass(frozen=True)
@@ -101,29 +105,23 @@ def _from_text(text: str, dtype: T.DataType):
     return text
 
 
-def fill_aggregates(mode_columns: Iterable[str], mean_columns: Iterable[str]) -> dict[str, Column]:
-    """Aggregate expressions for the fill values, to combine with others in one pass."""
-    return {**{f"fill__{c}": mode_of(c) for c in mode_columns},
-            **{f"fill__{c}": mean_of(c) for c in mean_columns}}
+def fill_aggregates(mean_columns: Iterable[str]) -> dict[str, Column]:
+    """Aggregate expressions for the mean fill values, to combine with others in one pass."""
+    return {f"fill__{c}": mean_of(c) for c in mean_columns}
 
 
 def fills_from_row(row, names: Iterable[str]) -> dict[str, object]:
     return {c: row[f"fill__{c}"] for c in names}
 
 
-def fit_fill_values(df: DataFrame, mode_columns: Sequence[str] = (), mean_columns: Sequence[str] = (),
-                    counted_mode_columns: Sequence[str] = ()) -> FillValues:
-    """Learn fill values over all rows of ``df``.
-
-    ``mode_columns`` use the in-memory ``mode`` aggregate (for columns with few
-    distinct values such as dates and codes); ``counted_mode_columns`` use
-    ``counted_modes``; ``mean_columns`` use the mean.
-    """
+def fit_fill_values(df: DataFrame, mode_columns: Sequence[str] = (),
+                    mean_columns: Sequence[str] = ()) -> FillValues:
+    """Learn fill values over all rows of ``df``: most frequent values and means."""
     values: dict[str, object] = {}
-    aggs = fill_aggregates(mode_columns, mean_columns)
+    aggs = fill_aggregates(mean_columns)
     if aggs:
         row = df.agg(*[e.alias(n) for n, e in aggs.items()]).first()
-        values.update(fills_from_row(row, [*mode_columns, *mean_columns]))
-    values.update(counted_modes(df, counted_mode_columns))
+        values.update(fills_from_row(row, mean_columns))
+    values.update(counted_modes(df, mode_columns))
     order = [c for c in df.columns if c in values]
     return FillValues({c: values[c] for c in order})

@@ -2,8 +2,9 @@
 
 Plan, for a ledger of any size:
 
-1. **Fit** (``fit_preprocessing``): one global aggregation pass learns every fill
-   value and which age and tenure bands occur. Only these few values reach the
+1. **Fit** (``fit_preprocessing``): a keyed count of (column, value) pairs
+   learns the most frequent values, and one global aggregation pass learns the
+   means and which age and tenure bands occur. Only these few values reach the
    driver.
 2. **Project and aggregate once** (``customer_table``): impute, band and flag each
    record, then a single ``groupBy(customer)`` computes the label and all
@@ -47,8 +48,7 @@ from lapsekit.operators.imputation import (
 FEATURE_MODE_COLUMNS = ("registration_date", "year_of_birth", "acquisition_channel_id",
                         "transaction_date")
 FEATURE_MEAN_COLUMNS = ("bet_nb", "bet_amount", "deposit_nb")
-OTHER_MODE_COLUMNS = ("gender",)
-COUNTED_MODE_COLUMNS = ("profit_loss", "segment")
+OTHER_MODE_COLUMNS = ("gender", "profit_loss", "segment")
 OTHER_MEAN_COLUMNS = ("deposit_amount",)
 IMPUTED_COLUMNS = ("registration_date", "year_of_birth", "gender", "acquisition_channel_id",
                    "transaction_date", "profit_loss", "segment", "bet_nb", "bet_amount",
@@ -83,12 +83,12 @@ def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
                       all_columns: bool = False) -> Preprocessing:
     """Learn fill values and observed bands from a typed ledger of keyed records.
 
-    One aggregation pass computes the fill values together with, per band,
-    whether a known value falls in it and how many values are missing; a band
-    occurs on the imputed records if a known value falls in it or if a missing
-    value is filled with a value in it. ``all_columns`` also learns the fill
-    values of columns the features do not use (gender, profit and loss,
-    segment, deposit amount).
+    Most frequent values come from ``counted_modes``; one aggregation pass
+    computes the means together with, per band, whether a known value falls in
+    it and how many values are missing. A band occurs on the imputed records if
+    a known value falls in it or if a missing value is filled with a value in
+    it. ``all_columns`` also learns the fill values of columns the features do
+    not use (gender, profit and loss, segment, deposit amount).
     """
     modes = FEATURE_MODE_COLUMNS + (OTHER_MODE_COLUMNS if all_columns else ())
     means = FEATURE_MEAN_COLUMNS + (OTHER_MEAN_COLUMNS if all_columns else ())
@@ -99,11 +99,10 @@ def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
         band_aggs[f"tenure_seen_{b}"] = F.max((tenure_band(reg, cfg) == b).cast("int"))
     band_aggs["birth_missing"] = F.count_if(yob.isNull())
     band_aggs["tenure_missing"] = F.count_if(reg.isNull())
-    aggs = {**fill_aggregates(modes, means), **band_aggs}
+    aggs = {**fill_aggregates(means), **band_aggs}
     row = ledger.agg(*[e.alias(n) for n, e in aggs.items()]).first()
-    values = fills_from_row(row, [*modes, *means])
-    if all_columns:
-        values.update(counted_modes(ledger, COUNTED_MODE_COLUMNS))
+    values = fills_from_row(row, means)
+    values.update(counted_modes(ledger, modes))
     fills = FillValues({c: values[c] for c in IMPUTED_COLUMNS if c in values})
 
     # Bands of the two fill values, evaluated with the same expressions as the records.
