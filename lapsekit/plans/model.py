@@ -109,11 +109,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
                       F.col(label).cast("double").alias("t"))
     train = train.dropna().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("pos")).first()
-        if not counts["n"] or counts["pos"] in (0, counts["n"]):
-            raise ValueError("training data must contain both classes")
-
-        def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def evaluate(theta: np.ndarray, check_classes: bool = False) -> tuple[float, np.ndarray, np.ndarray]:
             # Margin, then probability, as their own projections: every sum
             # below multiplies plain columns and stays in generated code.
             m = F.lit(float(theta[-1]))
@@ -124,14 +120,18 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
                 *names, "t", "m", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))).alias("p"))
             signed = (F.col("t") * 2.0 - 1.0) * F.col("m")
             terms = with_p.select(
-                *names, _softplus(-signed).alias("loss"), (F.col("p") - F.col("t")).alias("r"),
+                *names, "t", _softplus(-signed).alias("loss"), (F.col("p") - F.col("t")).alias("r"),
                 (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w"))
             xs = [F.col(n) for n in names] + [F.lit(1.0)]
             aggs = [F.sum("loss").alias("loss")]
             aggs += [F.sum(F.col("r") * xs[j]).alias(f"g{j}") for j in range(d)]
             aggs += [F.sum(F.col("w") * xs[j] * xs[k]).alias(f"h{j}_{k}")
                      for j in range(d) for k in range(j, d)]
+            if check_classes:
+                aggs += [F.count(F.lit(1)).alias("n"), F.sum("t").alias("positives")]
             row = terms.agg(*aggs).first()
+            if check_classes and (not row["n"] or row["positives"] in (0, row["n"])):
+                raise ValueError("training data must contain both classes")
             g = np.array([row[f"g{j}"] for j in range(d)]) + theta
             h = np.eye(d)
             for j in range(d):
@@ -141,7 +141,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
             return row["loss"] + 0.5 * float(theta @ theta), g, h
 
         theta = np.zeros(d)
-        f, g, h = evaluate(theta)
+        f, g, h = evaluate(theta, check_classes=True)
         for _ in range(max_iter):
             step = -np.linalg.solve(h, g)
             decrement = float(-(g @ step))
