@@ -135,7 +135,6 @@ def read_export_files(spark: SparkSession, path: str,
 
 
 HEADER = ";".join(EXPORT_FIELDS)
-_KEY_FIELDS = ("customer_key",)
 _NUMBER_FIELDS = ("bet_nb", "bet_amount", "deposit_nb", "deposit_amount")
 
 
