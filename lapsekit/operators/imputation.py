@@ -1,17 +1,17 @@
 """Learned fill values: the most frequent value of text and date columns, the mean of numbers.
 
 Statistics are global and weighted by record, so busy customers count more.
-Most frequent values come from counting (column, value) pairs with a keyed
-aggregation, so the work is spread over the distinct values; a global ``mode``
-would instead merge every task's map of distinct values in one final task.
-Means come from one global aggregation with fixed-size buffers. Only one value
-per column reaches the driver.
+All of a table's statistics come from one pass that counts (column, value)
+pairs with a keyed aggregation and sums the numbers beside them, so the work is
+spread over the distinct values; a global ``mode`` would instead merge every
+task's map of distinct values in one final task. Only one row per column
+reaches the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,35 +19,88 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def mean_of(c: str) -> Column:
-    return F.avg(F.col(c))
-
-
 _SORTABLE_TEXT = (T.StringType, T.DateType)
 
 
-def counted_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
-    """Most frequent non-null value of each column (ties go to the smallest) by counting pairs.
-
-    (column, value) pairs are counted with a distributed aggregation; each
-    column then keeps its top pair (count descending, value ascending). Values
-    travel as text, whose order matches the column's own for text and ISO
-    dates, the types this accepts. Only one row per column reaches the driver.
+@dataclass(frozen=True)
+class ColumnProfile:
+    """What one pass over a table learned about one column or expression."""
+
+    mode: object = None          # most frequent non-null value (ties go to the smallest)
+    missing: int = 0             # rows where it is null
+    mean: float | None = None    # mean of the non-null values (mean columns only)
+    values: tuple = ()           # distinct non-null values (small-domain expressions only)
+
+
+def profile_columns(df: DataFrame, mode_columns: Sequence[str] = (),
+                    mean_columns: Sequence[str] = (),
+                    domains: dict[str, Column] | None = None) -> dict[str, ColumnProfile]:
+    """Most frequent values, missing counts, means and small value sets, in one pass.
+
+    Every row emits one (name, value, number) entry per requested column, and
+    one keyed aggregation counts rows per (name, value) and sums the numbers;
+    a second, tiny aggregation per name picks the top value, adds up the
+    missing rows and the sums, and gathers the distinct values of the
+    ``domains`` expressions (whose values must be few, such as band codes).
+    Both aggregations have fixed-width buffers and combine map-side, so the
+    work is spread over the distinct values and no task holds a column's whole
+    value set. Values travel as text, whose order matches the column's own for
+    text and ISO dates, the types a most frequent value is learned for.
     """
-    if not columns:
+    domains = dict(domains or {})
+    names = list(mode_columns) + list(mean_columns) + list(domains)
+    if len(set(names)) != len(names):
+        raise ValueError(f"each column or expression is profiled once: {names}")
+    if not names:
         return {}
-    types = {c: df.schema[c].dataType for c in columns}
+    types = {c: df.schema[c].dataType for c in mode_columns}
     wrong = [c for c, t in types.items() if not isinstance(t, _SORTABLE_TEXT)]
     if wrong:
         raise TypeError(f"most frequent values are learned for text and date columns, not {wrong}")
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("p")).select("p.name", "p.value").filter(F.col("value").isNotNull())
-    counts = pairs.groupBy("name", "value").count()
-    top = counts.groupBy("name").agg(
-        F.min_by("value", F.struct((-F.col("count")).alias("c"), F.col("value").alias("v"))).alias("mode"))
-    found = {r["name"]: r["mode"] for r in top.collect()}
-    return {c: None if found.get(c) is None else _from_text(found[c], types[c]) for c in columns}
+
+    def entry(name: str, value: Column, number: Column) -> Column:
+        return F.struct(F.lit(name).alias("name"), value.cast("string").alias("value"),
+                        number.cast("double").alias("number"))
+
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    entries = ([entry(c, F.col(c), no_number) for c in mode_columns]
+               + [entry(c, no_text, F.col(c)) for c in mean_columns]
+               + [entry(n, e, no_number) for n, e in domains.items()])
+    pairs = df.select(F.explode(F.array(*entries)).alias("p")).select("p.name", "p.value", "p.number")
+    counts = pairs.groupBy("name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("number").alias("total"), F.count("number").alias("known"))
+    value = F.col("value")
+    per_name = counts.groupBy("name").agg(
+        F.min_by(value, F.when(value.isNotNull(), F.struct((-F.col("n")).alias("c"), value.alias("v"))))
+        .alias("mode"),
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+        F.sum("n").alias("rows"),
+        F.sum("total").alias("total"),
+        F.sum("known").alias("known"),
+        F.collect_set(F.when(F.col("name").isin(list(domains) or [""]), value)).alias("values"),
+    )
+    rows = {r["name"]: r for r in per_name.collect()}
+    out: dict[str, ColumnProfile] = {}
+    for name in names:
+        r = rows.get(name)
+        if r is None:  # an empty table
+            out[name] = ColumnProfile()
+            continue
+        mode = r["mode"]
+        if name in types and mode is not None:
+            mode = _from_text(mode, types[name])
+        if name in mean_columns:
+            missing, mean = r["rows"] - r["known"], (r["total"] / r["known"] if r["known"] else None)
+        else:
+            missing, mean = r["missing"], None
+        out[name] = ColumnProfile(mode if name in types else None, int(missing), mean,
+                                  tuple(sorted(r["values"])) if name in domains else ())
+    return out
+
+
+def counted_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
+    """Most frequent non-null value of each column (ties go to the smallest)."""
+    return {c: p.mode for c, p in profile_columns(df, mode_columns=columns).items()}
 
 
 @dataclass(frozen=True)
@@ -105,23 +158,11 @@ def _from_text(text: str, dtype: T.DataType):
     return text
 
 
-def fill_aggregates(mean_columns: Iterable[str]) -> dict[str, Column]:
-    """Aggregate expressions for the mean fill values, to combine with others in one pass."""
-    return {f"fill__{c}": mean_of(c) for c in mean_columns}
-
-
-def fills_from_row(row, names: Iterable[str]) -> dict[str, object]:
-    return {c: row[f"fill__{c}"] for c in names}
-
-
 def fit_fill_values(df: DataFrame, mode_columns: Sequence[str] = (),
                     mean_columns: Sequence[str] = ()) -> FillValues:
-    """Learn fill values over all rows of ``df``: most frequent values and means."""
-    values: dict[str, object] = {}
-    aggs = fill_aggregates(mean_columns)
-    if aggs:
-        row = df.agg(*[e.alias(n) for n, e in aggs.items()]).first()
-        values.update(fills_from_row(row, mean_columns))
-    values.update(counted_modes(df, mode_columns))
+    """Learn fill values over all rows of ``df`` in one pass: most frequent values and means."""
+    profile = profile_columns(df, mode_columns, mean_columns)
+    values = {c: profile[c].mode for c in mode_columns}
+    values.update({c: profile[c].mean for c in mean_columns})
     order = [c for c in df.columns if c in values]
     return FillValues({c: values[c] for c in order})

@@ -2,10 +2,9 @@
 
 Plan, for a ledger of any size:
 
-1. **Fit** (``fit_preprocessing``): a keyed count of (column, value) pairs
-   learns the most frequent values, and one global aggregation pass learns the
-   means and which age and tenure bands occur. Only these few values reach the
-   driver.
+1. **Fit** (``fit_preprocessing``): one pass, a keyed count of (column, value)
+   pairs with sums beside them, learns the most frequent values, the means and
+   which age and tenure bands occur. Only these few values reach the driver.
 2. **Project and aggregate once** (``customer_table``): impute, band and flag each
    record, then a single ``groupBy(customer)`` computes the label and all
    features with conditional aggregates. First and last records in ledger
@@ -40,9 +39,7 @@ from lapsekit.functions.columns import (
     bin_values, cast_strict_int, date_lit, flag_in, lookup, packed_ledger_order,
 )
 from lapsekit.operators.encoding import OrdinalLevels
-from lapsekit.operators.imputation import (
-    FillValues, counted_modes, fill_aggregates, fills_from_row,
-)
+from lapsekit.operators.imputation import FillValues, profile_columns
 
 # Fill values the feature recipe needs, and the rest of the imputed ledger.
 FEATURE_MODE_COLUMNS = ("registration_date", "year_of_birth", "acquisition_channel_id",
@@ -83,26 +80,21 @@ def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
                       all_columns: bool = False) -> Preprocessing:
     """Learn fill values and observed bands from a typed ledger of keyed records.
 
-    Most frequent values come from ``counted_modes``; one aggregation pass
-    computes the means together with, per band, whether a known value falls in
-    it and how many values are missing. A band occurs on the imputed records if
-    a known value falls in it or if a missing value is filled with a value in
-    it. ``all_columns`` also learns the fill values of columns the features do
-    not use (gender, profit and loss, segment, deposit amount).
+    One pass over the ledger (``profile_columns``) learns the most frequent
+    values, the means, the bands that known values fall in and how many values
+    are missing. A band occurs on the imputed records if a known value falls in
+    it or if a missing value is filled with a value in it. ``all_columns`` also
+    learns the fill values of columns the features do not use (gender, profit
+    and loss, segment, deposit amount).
     """
     modes = FEATURE_MODE_COLUMNS + (OTHER_MODE_COLUMNS if all_columns else ())
     means = FEATURE_MEAN_COLUMNS + (OTHER_MEAN_COLUMNS if all_columns else ())
-    yob, reg = F.col("year_of_birth"), F.col("registration_date")
-    band_aggs: dict[str, Column] = {}
-    for b in range(BANDS):
-        band_aggs[f"birth_seen_{b}"] = F.max((birth_band(yob, cfg) == b).cast("int"))
-        band_aggs[f"tenure_seen_{b}"] = F.max((tenure_band(reg, cfg) == b).cast("int"))
-    band_aggs["birth_missing"] = F.count_if(yob.isNull())
-    band_aggs["tenure_missing"] = F.count_if(reg.isNull())
-    aggs = {**fill_aggregates(means), **band_aggs}
-    row = ledger.agg(*[e.alias(n) for n, e in aggs.items()]).first()
-    values = fills_from_row(row, means)
-    values.update(counted_modes(ledger, modes))
+    profile = profile_columns(ledger, modes, means, domains={
+        "birth_band": birth_band(F.col("year_of_birth"), cfg),
+        "tenure_band": tenure_band(F.col("registration_date"), cfg),
+    })
+    values = {c: profile[c].mode for c in modes}
+    values.update({c: profile[c].mean for c in means})
     fills = FillValues({c: values[c] for c in IMPUTED_COLUMNS if c in values})
 
     # Bands of the two fill values, evaluated with the same expressions as the records.
@@ -112,13 +104,15 @@ def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
         birth_band(F.lit(fill_yob).cast("string"), cfg).alias("b"),
         tenure_band(F.lit(fill_reg).cast("date"), cfg).alias("t")).first()
 
-    def occurring(prefix: str, missing: int, fill_band) -> list[int]:
-        return [b for b in range(BANDS)
-                if row[f"{prefix}_seen_{b}"] == 1 or (missing > 0 and fill_band == b)]
+    def occurring(band: str, column: str, fill_band) -> list[int]:
+        seen = {int(v) for v in profile[band].values}
+        if profile[column].missing > 0 and fill_band is not None:
+            seen.add(fill_band)
+        return sorted(b for b in seen if 0 <= b < BANDS)
 
     levels = OrdinalLevels({
-        "year_of_birth": occurring("birth", row["birth_missing"], probe["b"]),
-        "customer_fidelity": occurring("tenure", row["tenure_missing"], probe["t"]),
+        "year_of_birth": occurring("birth_band", "year_of_birth", probe["b"]),
+        "customer_fidelity": occurring("tenure_band", "registration_date", probe["t"]),
     })
     return Preprocessing(fills, levels, cfg)
 
