@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from lapsekit.config import FEATURES, KEY, LABEL
+from lapsekit.session import drop_table, new_table_path, write_table
 
 INTERCEPT = "intercept"
 
@@ -107,7 +108,12 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
     names = [f"x{i}" for i in range(d - 1)]
     train = df.select(*[F.col(c).cast("double").alias(n) for n, c in zip(names, features)],
                       F.col(label).cast("double").alias("t"))
-    train = train.dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    # The rows are written once to the shared folder and read back: the
+    # passes below then never recompute the (shuffled) feature table, and a
+    # lost executor re-reads its cached blocks from that table, not the ledger.
+    spark = df.sparkSession
+    folder = new_table_path(spark, "fit_rows")
+    train = write_table(train.dropna(), folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def evaluate(theta: np.ndarray, check_classes: bool = False) -> tuple[float, np.ndarray, np.ndarray]:
             # Margin, then probability, as their own projections: every sum
@@ -158,3 +164,4 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
         return LinearModel(features, tuple(float(v) for v in theta[:-1]), float(theta[-1]))
     finally:
         train.unpersist()
+        drop_table(spark, folder)

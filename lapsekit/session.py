@@ -36,3 +36,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back (this cuts lineage)."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def drop_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_table_path`` handed out earlier in this run."""
+    if "/lapsekit/" not in path or not path.startswith(shared_dir(spark)):
+        raise ValueError(f"{path} is not a table folder this library made")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
