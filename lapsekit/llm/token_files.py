@@ -24,14 +24,27 @@ from lapsekit.llm.storage import mapped, new_file
 from lapsekit.llm.words import read_table, text_slices
 from lapsekit.session import new_table_path, write_table
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 800_000
 # A word and the punctuation after it are separate for the tokenizer, so each is looked up alone.
-TRAILED = re.compile(r"(.*[a-z])([.,;:!?]+)", re.DOTALL)
+TRAILED = re.compile(r"(.*[^\W_])([.,;:!?]+)", re.DOTALL)
 ASCII_SPACE = re.compile(r"[ \t-\r]+")
 
 _open_tokenizers: dict[str, WordTokenizer] = {}
 
 
+def lowered(text: str) -> str:
+    """The text in lower case where that can't change its ids.
+
+    The tokenizer lower-cases all but special tokens, which look like <|this|>. Beyond Latin-1 it
+    matters that it composes accents first.
+    """
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
+
+
 class WordTokenizer:
     """A tokenizer that drops white space and case, run once per distinct word.
 
@@ -59,9 +72,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids in binary form; null is empty."""
-        # The tokenizer lower-cases all but special tokens, which look like <|this|>.
-        plain = [t.lower() if t and t.isascii() and "<|" not in t else t or "" for t in texts]
-        split = [ASCII_SPACE.split(t) for t in plain]
+        split = [ASCII_SPACE.split(lowered(t)) if t else [] for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         new = {w for words in split for w in words} - self.known.keys()
