@@ -105,7 +105,7 @@ def encode_documents(documents: DataFrame, model: str, spans: bool = True) -> Da
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = open_encoder(model)
         for batch in batches:
-            for some in text_slices(batch):
+            for some in text_slices(batch, most=1 << 20):
                 texts = some["text"].to_pylist()
                 if spans:
                     rows = [encoder.spans(t or "") for t in texts]

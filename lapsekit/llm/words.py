@@ -29,13 +29,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """A batch cut into runs of rows of about ``SLICE_BYTES`` of text, so that batches of
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch cut into runs of rows of about ``most`` bytes of text, so that batches of
     very long texts need no more memory than others."""
     start, held = 0, 0
     for i, size in enumerate(pc.binary_length(batch[column]).to_pylist()):
         held += size or 0
-        if held >= SLICE_BYTES:
+        if held >= most:
             yield batch.slice(start, i + 1 - start)
             start, held = i + 1, 0
     if start < batch.num_rows:
