@@ -16,9 +16,9 @@ from lapsekit.config import NULL_TOKENS
 
 ColumnOrName = Column | str
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_SHORT_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_SHORT_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
 # Two-digit years from 69 on belong to the previous century.
 _PIVOT_YEAR = 2069
 

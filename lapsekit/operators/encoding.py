@@ -1,8 +1,8 @@
 """Categorical encodings: ordinal codes of observed levels and one-hot columns.
 
-Levels are learned as a small sorted list per column (the number of distinct
-levels is checked against a bound before it reaches the driver) and applied as
-literal expressions, so encoding adds no join and no shuffle.
+The few levels of banded columns are applied as literal expressions, so encoding
+them adds no join and no shuffle. A column with any number of levels is coded by a join
+with the table of its ranked levels.
 """
 
 from __future__ import annotations
@@ -10,22 +10,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.functions.columns import lookup, one_hot
+from lapsekit.operators.joins import attach
+from lapsekit.session import new_table_path, write_table
 
-MAX_LEVELS = 10_000
 
+def ranked_levels(df: DataFrame, column: str, out: str = "code") -> DataFrame:
+    """The distinct non-null values of ``column`` and their ranks from 0, in the order of their type."""
+    levels = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    rank = F.row_number().over(Window.orderBy(column)) - 1
+    return levels.withColumn(out, rank.cast("int"))
 
-def distinct_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
-    """Sorted distinct non-null values of ``column`` in their own type (so 2 sorts before 10)."""
-    levels = (df.select(column).filter(F.col(column).isNotNull()).distinct()
-              .limit(max_levels + 1).collect())
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; it is not categorical")
-    return sorted(r[0] for r in levels)
+
+def encode_ranks(df: DataFrame, column: str) -> DataFrame:
+    """Replace ``column`` by its ordinal code, however many levels it has; null stays null."""
+    codes = ranked_levels(df, column, "__code")
+    return attach(df, codes, column, "left").withColumn(column, F.col("__code")).select(*df.columns)
 
 
 @dataclass(frozen=True)
@@ -62,13 +66,29 @@ class OrdinalLevels:
         return cls(levels)
 
 
-def fit_ordinal(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> OrdinalLevels:
-    return OrdinalLevels({c: distinct_levels(df, c, max_levels) for c in columns})
-
-
 def encode_one_hot(df: DataFrame, column: str, levels: Sequence, prefix: str | None = None,
                    drop_source: bool = True) -> DataFrame:
     """One 0/1 column per declared level except the first; null and the first level give zeros."""
     cols = one_hot(column, levels, prefix or column)
     out = df.withColumns(cols)
     return out.drop(column) if drop_source else out
+
+
+def one_hot_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with ``ones``, the numbers of the indicators that are 1, and ``width``, how many there are.
+
+    Every level of a column but its first has an indicator. They are numbered from 0 through
+    the columns and, in code-point order, their levels. The levels are written to the shared folder as
+    ``indicator``, ``column``, ``value``.
+    """
+    width, tables = 0, []
+    for c in columns:
+        levels = ranked_levels(df, c, "rank").filter("rank > 0").select(
+            (F.col("rank") - 1 + width).cast("int").alias("indicator"), F.lit(c).alias("column"), F.col(c).alias("value"))
+        levels = write_table(levels, new_table_path(df.sparkSession, f"one_hot_levels/{c}"))
+        width += levels.count()
+        tables.append(levels.select(F.col("value").alias(c), F.col("indicator").alias(f"__{c}")))
+    for c, levels in zip(columns, tables):
+        df = df.join(levels, c, "left")
+    ones = F.array_compact(F.array(*[F.col(f"__{c}") for c in columns]))
+    return df.withColumns({"ones": ones, "width": F.lit(width)}).drop(*[f"__{c}" for c in columns])

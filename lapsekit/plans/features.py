@@ -29,6 +29,7 @@ with one keyed shuffle. The stages keep the recipe's meaning:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,8 +52,6 @@ IMPUTED_COLUMNS = ("registration_date", "year_of_birth", "gender", "acquisition_
                    "transaction_date", "profit_loss", "segment", "bet_nb", "bet_amount",
                    "deposit_nb", "deposit_amount")
 
-BANDS = 3
-
 
 def birth_band(year_text: Column, cfg: ChurnConfig) -> Column:
     """Age band of a birth-year text: 0 oldest .. 2 youngest, null outside the edges."""
@@ -64,6 +63,10 @@ def tenure_band(registration: Column, cfg: ChurnConfig) -> Column:
     return bin_values(F.datediff(date_lit(cfg.cutoff), registration), cfg.tenure_edges)
 
 
+# Columns that become band codes.
+BAND_COLUMNS = ("year_of_birth", "customer_fidelity")
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     """Everything learned from a ledger before features are built: fill values and band codes."""
@@ -77,7 +80,8 @@ class Preprocessing:
 
 
 def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
-                      all_columns: bool = False) -> Preprocessing:
+                      all_columns: bool = False, columns: Sequence[str] | None = None,
+                      bands: Sequence[str] = BAND_COLUMNS) -> Preprocessing:
     """Learn fill values and observed bands from a typed ledger of keyed records.
 
     One pass over the ledger (``profile_columns``) learns the most frequent
@@ -85,35 +89,36 @@ def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
     are missing. A band occurs on the imputed records if a known value falls in
     it or if a missing value is filled with a value in it. ``all_columns`` also
     learns the fill values of columns the features do not use (gender, profit
-    and loss, segment, deposit amount).
+    and loss, segment, deposit amount). A job that needs less names the fill
+    values in ``columns`` and the banded columns in ``bands``; it then reads, and
+    can fail on, nothing else. A band column's own fill value is always learned.
     """
     modes = FEATURE_MODE_COLUMNS + (OTHER_MODE_COLUMNS if all_columns else ())
     means = FEATURE_MEAN_COLUMNS + (OTHER_MEAN_COLUMNS if all_columns else ())
+    sources = {"year_of_birth": "year_of_birth", "customer_fidelity": "registration_date"}
+    if columns is not None:
+        wanted = {*columns, *(sources[b] for b in bands)}
+        modes = tuple(c for c in FEATURE_MODE_COLUMNS + OTHER_MODE_COLUMNS if c in wanted)
+        means = tuple(c for c in FEATURE_MEAN_COLUMNS + OTHER_MEAN_COLUMNS if c in wanted)
+    band_of = {"year_of_birth": lambda c: birth_band(c.cast("string"), cfg),
+               "customer_fidelity": lambda c: tenure_band(c.cast("date"), cfg)}
     profile = profile_columns(ledger, modes, means, domains={
-        "birth_band": birth_band(F.col("year_of_birth"), cfg),
-        "tenure_band": tenure_band(F.col("registration_date"), cfg),
-    })
+        f"{b}_band": band_of[b](F.col(sources[b])) for b in bands})
     values = {c: profile[c].mode for c in modes}
     values.update({c: profile[c].mean for c in means})
     fills = FillValues({c: values[c] for c in IMPUTED_COLUMNS if c in values})
 
-    # Bands of the two fill values, evaluated with the same expressions as the records.
-    spark = ledger.sparkSession
-    fill_yob, fill_reg = values.get("year_of_birth"), values.get("registration_date")
-    probe = spark.range(1).select(
-        birth_band(F.lit(fill_yob).cast("string"), cfg).alias("b"),
-        tenure_band(F.lit(fill_reg).cast("date"), cfg).alias("t")).first()
-
-    def occurring(band: str, column: str, fill_band) -> list[int]:
-        seen = {int(v) for v in profile[band].values}
-        if profile[column].missing > 0 and fill_band is not None:
-            seen.add(fill_band)
-        return sorted(b for b in seen if 0 <= b < BANDS)
-
-    levels = OrdinalLevels({
-        "year_of_birth": occurring("birth_band", "year_of_birth", probe["b"]),
-        "customer_fidelity": occurring("tenure_band", "registration_date", probe["t"]),
-    })
+    # Bands of the fill values, evaluated with the same expressions as the records.
+    filled = ledger.sparkSession.range(1).select(
+        F.lit(0), *[band_of[b](F.lit(values[sources[b]])).alias(b) for b in bands]).first()
+
+    def occurring(band: str) -> list[int]:
+        seen = {int(v) for v in profile[f"{band}_band"].values}
+        if profile[sources[band]].missing > 0 and filled[band] is not None:
+            seen.add(filled[band])
+        return sorted(seen)
+
+    levels = OrdinalLevels({b: occurring(b) for b in bands})
     return Preprocessing(fills, levels, cfg)
 
 

@@ -96,7 +96,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
                  max_iter: int = 100, tol: float = 1e-12) -> LinearModel:
     """Fit the penalised-intercept logistic regression on rows without null features.
 
-    ``label`` is 0/1. Training data with a single class is rejected.
+    ``label`` is 0/1. Training data with a single class is rejected, and so is a fit that does not converge.
 
     Each pass over the rows returns the objective, gradient and Hessian at one
     point. A damped Newton step proposes the next point, and the next pass
@@ -148,7 +148,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
 
         theta = np.zeros(d)
         f, g, h = evaluate(theta, check_classes=True)
-        for _ in range(max_iter):
+        for _ in range(max_iter + 1):
             step = -np.linalg.solve(h, g)
             decrement = float(-(g @ step))
             if decrement / 2 <= tol * max(1.0, abs(f)):
@@ -157,10 +157,18 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
             while True:
                 cand = theta + t * step
                 f_new, g_new, h_new = evaluate(cand)
-                if f_new <= f - 1e-4 * t * decrement or t <= 1e-10:
+                if f_new <= f - 1e-4 * t * decrement:
                     break
                 t /= 2
+                if t <= 1e-10:
+                    break
+            if t <= 1e-10:
+                if decrement > 1e-7 * max(1.0, abs(f)):
+                    raise RuntimeError("the fit has stopped short of the optimum")
+                break  # only rounding is left
             theta, f, g, h = cand, f_new, g_new, h_new
+        else:
+            raise RuntimeError(f"the fit has not converged within {max_iter} steps")
         return LinearModel(features, tuple(float(v) for v in theta[:-1]), float(theta[-1]))
     finally:
         train.unpersist()

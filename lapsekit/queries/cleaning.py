@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsekit.config import DEFAULT_CONFIG, FREQUENT_CHANNELS
 from lapsekit.functions import columns as C
 from lapsekit.operators.encoding import encode_one_hot as one_hot_columns
-from lapsekit.operators.encoding import fit_ordinal
+from lapsekit.operators.encoding import encode_ranks, one_hot_numbers
 from lapsekit.operators.imputation import fit_fill_values
 from lapsekit.plans.features import banded_ledger, fit_preprocessing
 from lapsekit.plans.store import save_model
@@ -114,7 +114,7 @@ IMPUTE_FROM_SQL = (f"WITH {_TYPED} SELECT line_no, coalesce(registration_date, t
 
 def channel_flag(spark: SparkSession, folder: str) -> DataFrame:
     """1 for records whose imputed acquisition channel is one of the frequent channels."""
-    df, _ = common.imputed(spark, folder, all_columns=False)
+    df, _ = common.imputed(spark, folder, columns=("acquisition_channel_id",))
     return df.select("line_no", C.flag_in("acquisition_channel_id", FREQUENT_CHANNELS)
                      .alias("acquisition_channel_id"))
 
@@ -127,7 +127,7 @@ SELECT line_no, CAST(CASE WHEN acquisition_channel_id IN {FREQUENT_CHANNELS_SQL}
 def age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed birth year banded into three age bands, coded by rank among occurring bands."""
     ledger = common.keyed_typed(spark, folder)
-    prep = fit_preprocessing(ledger, CFG)
+    prep = fit_preprocessing(ledger, CFG, columns=(), bands=["year_of_birth"])
     return banded_ledger(ledger, prep).select("line_no", "year_of_birth")
 
 
@@ -141,7 +141,7 @@ LEFT JOIN birth_levels bl ON bl.band = {birth_band_sql('year_of_birth')}"""
 def tenure_band(spark: SparkSession, folder: str) -> DataFrame:
     """Days from registration to the cutoff banded into three tenure bands, coded by rank."""
     ledger = common.keyed_typed(spark, folder)
-    prep = fit_preprocessing(ledger, CFG)
+    prep = fit_preprocessing(ledger, CFG, columns=(), bands=["customer_fidelity"])
     return banded_ledger(ledger, prep).select("line_no", "customer_fidelity")
 
 
@@ -172,7 +172,7 @@ REPLACE_REGEX_SQL = (f"WITH {_TYPED} SELECT line_no, regexp_replace(gender, '[ \
 
 def repair_category(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed gender values containing neither 'M' nor 'F' replaced by the most frequent gender."""
-    df, prep = common.imputed(spark, folder)
+    df, prep = common.imputed(spark, folder, columns=("gender",))
     mode = prep.fills.values["gender"]
     return df.select("line_no", C.repair_category("gender", "[MF]", mode).alias("gender"))
 
@@ -184,7 +184,7 @@ SELECT line_no, CASE WHEN regexp_matches(gender, '[MF]') THEN gender ELSE (SELEC
 
 def gender_flag(spark: SparkSession, folder: str) -> DataFrame:
     """1 for records whose repaired gender is exactly 'F'."""
-    df, prep = common.imputed(spark, folder)
+    df, prep = common.imputed(spark, folder, columns=("gender",))
     mode = prep.fills.values["gender"]
     repaired = C.repair_category("gender", "[MF]", mode)
     return df.select("line_no", C.flag_equals(repaired, "F").alias("gender"))
@@ -220,7 +220,7 @@ def encode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct observed birth years coded 0..k-1 in ascending numeric order."""
     years = common.keyed_typed(spark, folder).select(
         "line_no", C.cast_strict_int("year_of_birth").alias("year_code"))
-    return fit_ordinal(years, ["year_code"]).encode(years)
+    return encode_ranks(years, "year_code")
 
 
 ENCODE_ORDINAL_SQL = f"""WITH {_TYPED},
@@ -258,6 +258,31 @@ LEFT JOIN birth_levels bl ON bl.band = {birth_band_sql('year_of_birth')}
 LEFT JOIN tenure_levels tl ON tl.band = {tenure_band_sql('registration_date')}"""
 
 
+CATEGORICAL_COLUMNS = ("year_of_birth", "gender", "acquisition_channel_id", "segment")
+
+
+def encode_one_hot_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All categorical columns of the imputed ledger one-hot encoded with learned levels.
+
+    Each row lists the numbers of its indicators that are 1. The levels, with the indicator number,
+    column and value of each, are written beside it to ``one_hot_levels`` in the shared folder.
+    """
+    ledger, _ = common.imputed(spark, folder, columns=CATEGORICAL_COLUMNS)
+    return common.written(one_hot_numbers(ledger.select("line_no", *CATEGORICAL_COLUMNS), CATEGORICAL_COLUMNS)
+                          .drop(*CATEGORICAL_COLUMNS), "one_hot")
+
+
+ENCODE_ONE_HOT_TABLE_SQL = f"""{_IMPUTED},
+cells AS (SELECT line_no, unnest([1, 2, 3, 4]) AS place,
+  unnest([year_of_birth, gender, acquisition_channel_id, segment]) AS value FROM imputed),
+levels AS (SELECT place, value, row_number() OVER (PARTITION BY place ORDER BY value) AS level
+  FROM (SELECT DISTINCT place, value FROM cells WHERE value IS NOT NULL)),
+numbered AS (SELECT place, value, row_number() OVER (ORDER BY place, level) - 1 AS number FROM levels WHERE level > 1)
+SELECT line_no, CAST(coalesce(list(number ORDER BY number) FILTER (number IS NOT NULL), []) AS INTEGER[]) AS ones,
+  CAST((SELECT count(*) FROM numbered) AS INTEGER) AS width
+FROM cells LEFT JOIN numbered USING (place, value) GROUP BY line_no"""
+
+
 def select_categorical(spark: SparkSession, folder: str) -> DataFrame:
     """The text-typed columns of the typed ledger, chosen from its schema, with the row id."""
     df = common.typed(spark, folder)
@@ -271,7 +296,7 @@ SELECT_CATEGORICAL_SQL = (f"WITH {_TYPED} SELECT line_no, year_of_birth, gender,
 
 def fill_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The fill value learned for each ledger column, stored with the model folder."""
-    prep = common.preprocessing(spark, folder, all_columns=True)
+    _, prep = common.imputed(spark, folder)
     path = save_model(spark, new_table_path(spark, "preprocessing"), prep=prep)
     return spark.read.parquet(f"{path}/fill_values")
 

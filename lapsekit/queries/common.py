@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsekit.config import DEFAULT_CONFIG, ChurnConfig
-from lapsekit.plans.features import Preprocessing, fit_preprocessing
+from lapsekit.plans.features import IMPUTED_COLUMNS, Preprocessing, fit_preprocessing
 from lapsekit.session import new_table_path, write_table
 from lapsekit.sources.ledger import keyed, read_ledger_table, typed_ledger
 
@@ -33,10 +33,10 @@ def preprocessing(spark: SparkSession, folder: str, name: str = TRAINING_LEDGER,
 
 
 def imputed(spark: SparkSession, folder: str, name: str = TRAINING_LEDGER,
-            all_columns: bool = True) -> tuple[DataFrame, Preprocessing]:
-    """The imputed ledger (keyed records, every fill applied) and the preprocessing it used."""
+            columns: tuple[str, ...] = IMPUTED_COLUMNS) -> tuple[DataFrame, Preprocessing]:
+    """The keyed records with missing values of ``columns`` filled, and the preprocessing used."""
     ledger = keyed_typed(spark, folder, name)
-    prep = fit_preprocessing(ledger, DEFAULT_CONFIG, all_columns)
+    prep = fit_preprocessing(ledger, columns=columns, bands=())
     return prep.impute(ledger), prep
 
 

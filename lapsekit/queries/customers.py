@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.config import DEFAULT_CONFIG, FEATURES, KEY, LABEL
-from lapsekit.plans.features import churn_rates, customer_table, fit_preprocessing
+from lapsekit.plans.features import BAND_COLUMNS, churn_rates, customer_table, fit_preprocessing
 from lapsekit.plans.model import assemble_features as pack_features
 from lapsekit.queries import common
 from lapsekit.queries.sql_fragments import features_ctes
@@ -21,10 +21,14 @@ _FEATURES = f"WITH {features_ctes()}"
 
 
 def feature_table(spark: SparkSession, folder: str, name: str = common.TRAINING_LEDGER,
-                  cfg=CFG) -> DataFrame:
-    """The feature table of one ledger (lazy; its fit has run)."""
+                  cfg=CFG, columns=None) -> DataFrame:
+    """The feature table of one ledger (lazy; its fit has run).
+
+    A job that keeps only activity features names the ``columns`` they are filled from; band codes are then missing.
+    """
     ledger = common.keyed_typed(spark, folder, name)
-    return customer_table(ledger, fit_preprocessing(ledger, cfg))
+    bands = BAND_COLUMNS if columns is None else ()
+    return customer_table(ledger, fit_preprocessing(ledger, cfg, columns=columns, bands=bands))
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +41,7 @@ CUSTOMER_FEATURES_SQL = f"{_FEATURES} SELECT * FROM features"
 
 def recency(spark: SparkSession, folder: str) -> DataFrame:
     """Days from each customer's last observed record to the cutoff."""
-    return feature_table(spark, folder).select(KEY, "ndays_last_transaction")
+    return feature_table(spark, folder, columns=["transaction_date"]).select(KEY, "ndays_last_transaction")
 
 
 RECENCY_SQL = f"{_FEATURES} SELECT customer_key, ndays_last_transaction FROM features"
@@ -45,7 +49,7 @@ RECENCY_SQL = f"{_FEATURES} SELECT customer_key, ndays_last_transaction FROM fea
 
 def mean_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Mean days between consecutive observed records; recency for a single record."""
-    return feature_table(spark, folder).select(KEY, "frequency_transactions")
+    return feature_table(spark, folder, columns=["transaction_date"]).select(KEY, "frequency_transactions")
 
 
 MEAN_GAP_SQL = f"{_FEATURES} SELECT customer_key, frequency_transactions FROM features"
@@ -53,7 +57,8 @@ MEAN_GAP_SQL = f"{_FEATURES} SELECT customer_key, frequency_transactions FROM fe
 
 def activity_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total bets and total deposits of each customer over observed records."""
-    return feature_table(spark, folder).select(KEY, "total_bet_nb", "total_deposit_nb")
+    return feature_table(spark, folder, columns=["transaction_date", "bet_nb", "deposit_nb"]).select(
+        KEY, "total_bet_nb", "total_deposit_nb")
 
 
 ACTIVITY_TOTALS_SQL = f"{_FEATURES} SELECT customer_key, total_bet_nb, total_deposit_nb FROM features"
@@ -61,7 +66,8 @@ ACTIVITY_TOTALS_SQL = f"{_FEATURES} SELECT customer_key, total_bet_nb, total_dep
 
 def mean_stake(spark: SparkSession, folder: str) -> DataFrame:
     """Mean stake per betting record over observed records, 0 without bets."""
-    return feature_table(spark, folder).select(KEY, "mean_bet_amount")
+    return feature_table(spark, folder, columns=["transaction_date", "bet_nb", "bet_amount"]).select(
+        KEY, "mean_bet_amount")
 
 
 MEAN_STAKE_SQL = f"{_FEATURES} SELECT customer_key, mean_bet_amount FROM features"

@@ -139,7 +139,7 @@ DROP_MISSING_SQL = (f"WITH {_TYPED} SELECT line_no, customer_key, transaction_da
 
 def observation_window(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed records dated on or before the cutoff."""
-    df, _ = common.imputed(spark, folder, all_columns=False)
+    df, _ = common.imputed(spark, folder, columns=("transaction_date",))
     return df.filter(F.col("transaction_date") <= C.date_lit(CFG.cutoff)).select(
         "line_no", KEY, "transaction_date")
 
@@ -262,7 +262,7 @@ SELECT line_no, customer_key, target FROM keyed JOIN labels USING (customer_key)
 def attach_left(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's mean gap between observed records attached to each observed record."""
     ledger = common.keyed_typed(spark, folder)
-    prep = fit_preprocessing(ledger, CFG)
+    prep = fit_preprocessing(ledger, CFG, columns=["transaction_date"], bands=())
     # Keep the raw date for the order: a record whose date was filled sorts last.
     imputed = prep.impute(ledger.withColumn("raw_date", F.col("transaction_date")))
     observed = imputed.filter(F.col("transaction_date") <= C.date_lit(CFG.cutoff))

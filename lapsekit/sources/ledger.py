@@ -82,11 +82,6 @@ def load_typed_ledger(spark: SparkSession, folder: str, name: str = "bet_ledger"
 
 # --- raw export lines -----------------------------------------------------------------------
 
-# Up to this many file splits, the per-split offsets are broadcast to the line scan
-# (a few dozen bytes per split of up to ``spark.sql.files.maxPartitionBytes``).
-MAX_BROADCAST_SPLITS = 2_000_000
-
-
 def export_lines_from_files(spark: SparkSession, path: str, skip_header: bool = True) -> DataFrame:
     """The lines of the export files under ``path`` with their positions: ``line_no``, ``line``.
 
@@ -119,8 +114,6 @@ def export_lines_from_files(spark: SparkSession, path: str, skip_header: bool =
         (F.coalesce(F.sum("__n").over(overall), F.lit(0))
          - F.sum(F.when(F.col("__file_offset") == 0, header).otherwise(0)).over(headers_before))
         .alias("__offset"))
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     located = lines.join(splits, ["__file", "__start"], "inner")
     rank = F.col("__id") - F.col("__first")
     in_file_no = F.col("__file_offset") + rank + 1

@@ -36,14 +36,14 @@ def ledger_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed, keyed ledger records read as a stream from the Parquet files in ``folder``.
 
-    Files whose names match ``file_glob`` are picked up as they appear, at most
-    ``max_files_per_trigger`` per micro-batch when given.
+    Files whose names match ``file_glob``, and the files in folders that do, are picked up
+    as they appear, at most ``max_files_per_trigger`` per micro-batch when given.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{file_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    path = f"{folder.rstrip('/')}/{file_glob}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return keyed(typed_ledger(reader.parquet(folder)))
+    return keyed(typed_ledger(reader.parquet(path)))
 
 
 def activity_aggregates() -> list[Column]:
@@ -103,7 +103,7 @@ def current_state(spark: SparkSession, output: str, columns: list[str]) -> DataF
         snapshot = spark.read.parquet(f"{output}/{SNAPSHOTS}/upto={upto}")
         parts.append(snapshot.select(KEY, *columns, F.lit(upto).cast("long").alias(BATCH)))
     if later:
-        changes = spark.read.parquet(f"{output}/{CHANGES}").filter(F.col(BATCH) > F.lit(upto or -1))
+        changes = spark.read.parquet(f"{output}/{CHANGES}").filter(F.col(BATCH) > F.lit(-1 if upto is None else upto))
         parts.append(changes.select(KEY, *columns, F.col(BATCH).cast("long")))
     if not parts:
         raise FileNotFoundError(f"no state has been written under {output}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, frame_rows
-from lapsekit.queries import cleaning, customers, modelling, quality, records, streams
+from lapsekit.queries import cleaning, customers, modelling, quality, records, retention, streams
 
 CASES = [
     (records.agg_min, records.AGG_MIN_SQL),
@@ -53,6 +53,9 @@ CASES = [
     (cleaning.encode_ordinal, cleaning.ENCODE_ORDINAL_SQL),
     (cleaning.encode_one_hot, cleaning.ENCODE_ONE_HOT_SQL),
     (cleaning.encode_table, cleaning.ENCODE_TABLE_SQL),
+    (cleaning.encode_one_hot_table, cleaning.ENCODE_ONE_HOT_TABLE_SQL),
+    (retention.cohort_retention, retention.COHORT_RETENTION_SQL),
+    (retention.return_rate_by_inactivity, retention.RETURN_RATE_BY_INACTIVITY_SQL),
     (cleaning.select_categorical, cleaning.SELECT_CATEGORICAL_SQL),
     (cleaning.ordinal_levels, cleaning.ORDINAL_LEVELS_SQL),
     (customers.customer_features, customers.CUSTOMER_FEATURES_SQL),
