@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsekit.llm.words import read_table, text_slices
 
 SPACE = "▁"
-UNITS_KEPT = 400_000
+UNITS_KEPT = 700_000
 UNIT = re.compile(r" +[^ ]*")
 
 _open_encoders: dict[str, PieceEncoder] = {}
