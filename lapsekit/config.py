@@ -61,9 +61,8 @@ class ChurnConfig:
 
     as_of: dt.date = dt.date(2019, 7, 23)
     horizon_days: int = 90
-    # Age offsets (years before the year of ``as_of``) of the birth-band edges.
-    birth_age_offsets: tuple[int, int, int] = (60, 35, 18)
-    birth_floor: int = 1900
+    # Birth-band edges; fixed years, so codes mean the same on every observation date.
+    birth_edges: tuple[int, ...] = (1900, 1959, 1984, 2001)
     # Tenure band edges in days from registration to the cutoff.
     tenure_edges: tuple[int, ...] = (-100, 365, 730, 1095)
     frequent_channels: tuple[str, ...] = field(default=FREQUENT_CHANNELS)
@@ -74,11 +73,6 @@ class ChurnConfig:
     def cutoff(self) -> dt.date:
         return self.as_of - dt.timedelta(days=self.horizon_days)
 
-    @property
-    def birth_edges(self) -> tuple[int, ...]:
-        year = self.as_of.year
-        return (self.birth_floor,) + tuple(year - a for a in self.birth_age_offsets)
-
     def shifted(self, days: int) -> "ChurnConfig":
         """The same recipe observed ``days`` later (for forward-looking scoring)."""
         return replace(self, as_of=self.as_of + dt.timedelta(days=days))

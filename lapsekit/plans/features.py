@@ -135,8 +135,8 @@ def banded_ledger(ledger: DataFrame, prep: Preprocessing) -> DataFrame:
     return imputed.withColumns(codes)
 
 
-def customer_aggregates(ledger: DataFrame, prep: Preprocessing) -> DataFrame:
-    """Per-customer label inputs and feature aggregates (one keyed aggregation)."""
+def customer_aggregates(prep: Preprocessing) -> list[Column]:
+    """A customer's label inputs and feature aggregates; the order in which records arrive is irrelevant."""
     cfg, fills = prep.config, prep.fills
     raw_date = F.col("transaction_date")
     date = fills.column("transaction_date")
@@ -148,7 +148,7 @@ def customer_aggregates(ledger: DataFrame, prep: Preprocessing) -> DataFrame:
     channel = flag_in(fills.column("acquisition_channel_id"), cfg.frequent_channels)
     birth = birth_band(fills.column("year_of_birth"), cfg)
     tenure = tenure_band(fills.column("registration_date"), cfg)
-    return ledger.groupBy(KEY).agg(
+    return [
         F.max(raw_date).alias("last_known_date"),
         F.count(order).alias("observed_records"),
         F.min_by(date, order).alias("first_date"),
@@ -159,13 +159,18 @@ def customer_aggregates(ledger: DataFrame, prep: Preprocessing) -> DataFrame:
         F.sum(F.when(observed, bet_nb)).alias("total_bet_nb"),
         F.sum(F.when(observed, deposit_nb)).alias("total_deposit_nb"),
         F.avg(F.when(observed & (bet_nb != 0), bet_amount)).alias("mean_stake"),
-    )
+    ]
 
 
 def customer_table(ledger: DataFrame, prep: Preprocessing, with_label: bool = True) -> DataFrame:
     """The feature table of a typed ledger of keyed records (columns in model order)."""
+    return features_of(ledger.groupBy(KEY).agg(*customer_aggregates(prep)), prep, with_label)
+
+
+def features_of(aggregates: DataFrame, prep: Preprocessing, with_label: bool = True) -> DataFrame:
+    """The feature rows of customers whose ``customer_aggregates`` are known; no observed record, no row."""
     cfg = prep.config
-    agg = customer_aggregates(ledger, prep).filter(F.col("observed_records") > 0)
+    agg = aggregates.filter(F.col("observed_records") > 0)
     recency = F.datediff(date_lit(cfg.cutoff), F.col("last_date"))
     n = F.col("observed_records")
     mean_gap = F.when(n > 1, F.datediff(F.col("last_date"), F.col("first_date")) / (n - 1)) \

@@ -11,26 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.config import DEFAULT_CONFIG, KEY, LABEL, ChurnConfig
+from lapsekit.config import DEFAULT_CONFIG, FEATURES, KEY, LABEL
 from lapsekit.operators.sampling import flag_sample, sample_exact as draw_sample
 from lapsekit.plans.features import Preprocessing, customer_table, fit_preprocessing
 from lapsekit.plans.model import LinearModel, fit_logistic
 from lapsekit.plans.store import load_model, save_model
 from lapsekit.queries import common
+from lapsekit.queries.ingest import LINES_TABLE, ingest_lines
 from lapsekit.queries.sql_fragments import features_ctes
-from lapsekit.session import new_table_path
-from lapsekit.sources.ledger import read_table
+from lapsekit.session import drop_table, new_table_path, write_table
+from lapsekit.sources.ledger import keyed, read_ledger_table, read_table
 
 CFG = DEFAULT_CONFIG
 STORED_MODEL = "model_coefficients"
 
 
 def _features(spark: SparkSession, folder: str, name: str = common.TRAINING_LEDGER,
-              cfg: ChurnConfig = CFG, prep: Preprocessing | None = None) -> DataFrame:
-    """Feature table of a ledger, written to the shared folder (lineage cut for reuse)."""
+              prep: Preprocessing | None = None) -> DataFrame:
+    """Feature table of a ledger, for one use."""
     ledger = common.keyed_typed(spark, folder, name)
-    prep = prep or fit_preprocessing(ledger, cfg)
-    return common.written(customer_table(ledger, prep), "customer_features")
+    return customer_table(ledger, prep or fit_preprocessing(ledger, CFG))
+
+
+def _written_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature table of the training ledger, written to the shared folder to be read several times."""
+    return common.written(_features(spark, folder), "customer_features")
 
 
 def stored_classifier(spark: SparkSession, folder: str) -> LinearModel:
@@ -42,12 +47,12 @@ def stored_classifier(spark: SparkSession, folder: str) -> LinearModel:
 
 def sample_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly round-half-even(70 %) of the feature table's customers, seed 123."""
-    return draw_sample(_features(spark, folder), KEY, CFG.train_fraction, CFG.seed)
+    return draw_sample(_written_features(spark, folder), KEY, CFG.train_fraction, CFG.seed)
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer of the feature table, flagged 1 for the seeded 70 % training part."""
-    customers = _features(spark, folder).select(KEY)
+    customers = _written_features(spark, folder).select(KEY)
     return flag_sample(customers, KEY, CFG.train_fraction, CFG.seed, out="in_train")
 
 
@@ -59,20 +64,27 @@ def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return model.to_frame(spark)
 
 
-def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on a seeded 70 % of the training customers and store the model with its preprocessing.
+def train_and_store(spark: SparkSession, folder: str) -> str:
+    """Train on a seeded 70 % of the training customers; returns the folder of the stored model.
 
-    Returns the stored coefficients; the model folder also holds the fill values,
-    band codes, settings and the training customers.
+    The folder holds the coefficients, fill values, band codes, settings and the
+    training customers.
     """
     ledger = common.keyed_typed(spark, folder)
     prep = fit_preprocessing(ledger, CFG)
-    features = common.written(customer_table(ledger, prep), "customer_features")
+    features_path = new_table_path(spark, "customer_features")
+    features = write_table(customer_table(ledger, prep), features_path)
     flagged = flag_sample(features, KEY, CFG.train_fraction, CFG.seed, out="in_train")
     train = flagged.filter(F.col("in_train") == 1).drop("in_train")
     model = fit_logistic(train)
     path = save_model(spark, new_table_path(spark, "churn_model"), model, prep, train.select(KEY))
-    return spark.read.parquet(f"{path}/coefficients")
+    drop_table(spark, features_path)
+    return path
+
+
+def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on a seeded 70 % of the training customers, store the model and return its coefficients."""
+    return spark.read.parquet(f"{train_and_store(spark, folder)}/coefficients")
 
 
 def train_and_evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +92,7 @@ def train_and_evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
     A holdout customer with a missing feature gets no prediction and counts as a miss.
     """
-    features = _features(spark, folder)
+    features = _written_features(spark, folder)
     flagged = flag_sample(features, KEY, CFG.train_fraction, CFG.seed, out="in_train")
     model = fit_logistic(flagged.filter(F.col("in_train") == 1))
     scored = model.score(flagged, keep=(KEY, LABEL, "in_train"))
@@ -105,33 +117,61 @@ def persist_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- scoring ----------------------------------------------------------------------------------
 
-def _scored(features: DataFrame, model: LinearModel) -> DataFrame:
-    return model.score(features)
-
-
 def predict_class(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted churn class per training customer from the stored classifier."""
-    return _scored(_features(spark, folder), stored_classifier(spark, folder)).select(KEY, "prediction")
+    return stored_classifier(spark, folder).score(_features(spark, folder)).select(KEY, "prediction")
 
 
 def predict_probability(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of churn per training customer from the stored classifier."""
-    return _scored(_features(spark, folder), stored_classifier(spark, folder)).select(KEY, "probability")
+    return stored_classifier(spark, folder).score(_features(spark, folder)).select(KEY, "probability")
 
 
 def score_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every customer of the new batch, fill values and codes re-learned from the batch."""
     features = _features(spark, folder, common.SCORING_LEDGER)
-    return common.written(_scored(features, stored_classifier(spark, folder)), "scores")
+    return common.written(stored_classifier(spark, folder).score(features), "scores")
 
 
-def score_with_training_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of the new batch with fill values and band codes stored at training time."""
+def training_statistics(spark: SparkSession, folder: str) -> Preprocessing:
+    """The fill values and band codes of the training ledger, stored and read back."""
     training = common.keyed_typed(spark, folder, common.TRAINING_LEDGER)
     path = save_model(spark, new_table_path(spark, "preprocessing"), prep=fit_preprocessing(training, CFG))
-    prep = load_model(spark, path).preprocessing
-    features = _features(spark, folder, common.SCORING_LEDGER, prep=prep)
-    return common.written(_scored(features, stored_classifier(spark, folder)), "scores")
+    return load_model(spark, path).preprocessing
+
+
+def score_from_store(spark: SparkSession, ledger: DataFrame, path: str, relearn: bool = False) -> DataFrame:
+    """Features, margin and score per customer of ``ledger`` from the model stored under ``path`` alone.
+
+    ``ledger`` holds typed records that name a customer. Fill values and band codes are the stored
+    ones; ``relearn`` takes them from ``ledger`` instead. A null feature leaves no margin or score.
+    """
+    stored = load_model(spark, path)
+    prep = stored.preprocessing
+    if relearn:
+        prep = fit_preprocessing(ledger, prep.config)
+    features = customer_table(ledger, prep, with_label=False)
+    scores = stored.model.score_columns()
+    return features.select(
+        KEY, F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"),
+        stored.model.margin().alias("margin"), *[c.alias(n) for n, c in scores.items()])
+
+
+def train_and_score_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and store the classifier, then score the customers of a raw export from the stored model.
+
+    Rejected export lines are set aside in a quarantine table; fill values and band codes are
+    learned from the readable records.
+    """
+    model_path = train_and_store(spark, folder)
+    records, _ = ingest_lines(read_ledger_table(spark, folder, LINES_TABLE), new_table_path(spark, "ledger_import"))
+    return common.written(score_from_store(spark, keyed(records), model_path, relearn=True), "scores")
+
+
+def score_with_training_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the new batch with fill values and band codes stored at training time."""
+    features = _features(spark, folder, common.SCORING_LEDGER, prep=training_statistics(spark, folder))
+    return common.written(stored_classifier(spark, folder).score(features), "scores")
 
 
 def score_current_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +179,7 @@ def score_current_customers(spark: SparkSession, folder: str) -> DataFrame:
     cfg = CFG.shifted(CFG.horizon_days)
     ledger = common.keyed_typed(spark, folder, common.SCORING_LEDGER)
     features = customer_table(ledger, fit_preprocessing(ledger, cfg), with_label=False)
-    return common.written(_scored(features, stored_classifier(spark, folder)), "scores")
+    return common.written(stored_classifier(spark, folder).score(features), "scores")
 
 
 def evaluate_accuracy(spark: SparkSession, folder: str) -> DataFrame:

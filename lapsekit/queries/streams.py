@@ -1,4 +1,4 @@
-"""Streaming jobs over the training ledger: running activity totals and current inactivity labels.
+"""Streaming jobs over a ledger: running activity totals, current inactivity labels and current scores.
 
 Each job reads the ledger folder's table as a stream, runs it to the end of the
 available input (``availableNow``) with its checkpoint in the shared folder,
@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.config import DEFAULT_CONFIG, KEY, LABEL
-from lapsekit.plans.features import inactive_flag
+from lapsekit.plans.features import Preprocessing, customer_aggregates, features_of, inactive_flag
+from lapsekit.plans.model import LinearModel
+from lapsekit.queries import common
+from lapsekit.queries.modelling import (
+    SCORE_WITH_TRAINING_STATISTICS_SQL, stored_classifier, training_statistics,
+)
 from lapsekit.queries.records import INACTIVITY_LABEL_SQL
 from lapsekit.queries.sql_fragments import typed_cte
 from lapsekit.session import new_table_path
@@ -23,9 +28,10 @@ from lapsekit.streaming.ledger_stream import (
 )
 
 CFG = DEFAULT_CONFIG
-
-
+SCORE_COLUMNS = ["prediction", "probability"]
+# Files that land one after the other, and the one table of a ledger folder (a file or a folder of part files).
 LEDGER_FILES = "bet_ledger*.parquet"
+LEDGER_TABLE = f"{common.TRAINING_LEDGER}.parquet*"
 
 
 def run_activity_totals(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -49,17 +55,46 @@ def run_inactivity_label(spark: SparkSession, source: str, output: str, checkpoi
     return state.select(KEY, inactive_flag(F.col("last_transaction_date"), CFG).alias(LABEL))
 
 
+def run_customer_scores(spark: SparkSession, source: str, output: str, checkpoint: str, prep: Preprocessing,
+                        model: LinearModel, file_glob: str) -> DataFrame:
+    """Process all available ledger files in ``source`` and return every customer's current score.
+
+    Each micro-batch scores the customers it has changed. The aggregates behind the features keep a
+    customer's first and last record by date and file position, so late records take their place. A
+    restarted stream must be given the statistics and the classifier it was started with.
+    """
+    query = start_customer_stream(
+        ledger_stream(spark, source, file_glob), customer_aggregates(prep), output, checkpoint,
+        result=lambda changed: model.score(features_of(changed, prep, with_label=False)))
+    query.awaitTermination()
+    compact(spark, output, SCORE_COLUMNS)
+    return current_state(spark, output, SCORE_COLUMNS)
+
+
 def stream_activity_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-customer activity totals over the training ledger read as a stream."""
     base = new_table_path(spark, "activity_stream")
-    return run_activity_totals(spark, folder, f"{base}/totals", f"{base}/checkpoint")
+    return run_activity_totals(spark, folder, f"{base}/totals", f"{base}/checkpoint", LEDGER_TABLE)
 
 
 def stream_inactivity_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's inactivity label kept current while ledger records stream in."""
     base = new_table_path(spark, "label_stream")
-    return run_inactivity_label(spark, folder, f"{base}/labels", f"{base}/checkpoint")
+    return run_inactivity_label(spark, folder, f"{base}/labels", f"{base}/checkpoint", LEDGER_TABLE)
+
+
+def stream_customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn scores of the new batch's customers, kept current while its records stream in.
+
+    Fill values and band codes are those of the training ledger.
+    """
+    base = new_table_path(spark, "score_stream")
+    return run_customer_scores(spark, folder, f"{base}/scores", f"{base}/checkpoint",
+                               training_statistics(spark, folder), stored_classifier(spark, folder),
+                               f"{common.SCORING_LEDGER}.parquet*")
+
 
+STREAM_CUSTOMER_SCORES_SQL = SCORE_WITH_TRAINING_STATISTICS_SQL
 
 STREAM_INACTIVITY_LABEL_SQL = INACTIVITY_LABEL_SQL
 

@@ -20,6 +20,8 @@ raises the latest date and is counted exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,11 +61,15 @@ def activity_aggregates() -> list[Column]:
 
 
 def start_customer_stream(records: DataFrame, aggregates: list[Column], output: str, checkpoint: str,
-                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the per-customer aggregation; changed customers are written per micro-batch."""
+                          available_now: bool = True, processing_time: str | None = None,
+                          result: Callable[[DataFrame], DataFrame] = lambda changed: changed) -> StreamingQuery:
+    """Start the per-customer aggregation; changed customers are written per micro-batch.
+
+    ``result`` turns the aggregates of the changed customers into the rows to write, say scores.
+    """
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{output}/{CHANGES}/{BATCH}={batch_id}")
+        result(changed).write.mode("overwrite").parquet(f"{output}/{CHANGES}/{BATCH}={batch_id}")
 
     writer = (records.groupBy(KEY).agg(*aggregates).writeStream
               .outputMode("update")

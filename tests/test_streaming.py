@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from conftest import duck, frame_rows
 from lapsekit.queries.records import INACTIVITY_LABEL_SQL
+from lapsekit.queries.modelling import stored_classifier, training_statistics
 from lapsekit.queries.streams import (
-    STREAM_ACTIVITY_TOTALS_SQL, run_activity_totals, run_inactivity_label,
+    STREAM_ACTIVITY_TOTALS_SQL, STREAM_CUSTOMER_SCORES_SQL, run_activity_totals, run_customer_scores,
+    run_inactivity_label,
 )
 from lapsekit.session import new_table_path
 from lapsekit.streaming.ledger_stream import ACTIVITY_COLUMNS, activity_totals_table, current_state
@@ -90,3 +92,18 @@ def test_state_is_compacted_and_cut_short_snapshots_are_ignored(spark, small, tm
     current_state(spark, output, ACTIVITY_COLUMNS).limit(3).write.parquet(f"{output}/snapshots/upto=999")
     os.remove(f"{output.removeprefix('file:')}/snapshots/upto=999/_SUCCESS")
     assert frame_rows(activity_totals_table(spark, output).toPandas()) == want
+
+
+def test_scores_do_not_depend_on_arrival_order(spark, small, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    batch = spark.read.parquet(f"{small}/scoring_ledger.parquet")
+    cut = batch.select(F.percentile_approx("line_no", 0.5)).first()[0]
+    base = new_table_path(spark, "stream_test")
+    learned = training_statistics(spark, small), stored_classifier(spark, small)
+    # The later half of the file arrives first; the stream stops and is restarted for the rest.
+    for name, part in [("a", batch.filter(F.col("line_no") > cut)), ("b", batch.filter(F.col("line_no") <= cut))]:
+        write_part(part, str(source), name)
+        scores = run_customer_scores(spark, str(source), f"{base}/out", f"{base}/checkpoint", *learned, "*.parquet")
+    want = duck(small).execute(STREAM_CUSTOMER_SCORES_SQL).fetchdf()
+    assert frame_rows(scores.toPandas()) == frame_rows(want)
