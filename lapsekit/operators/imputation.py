@@ -11,7 +11,7 @@ reaches the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,23 +29,24 @@ class ColumnProfile:
     mode: object = None          # most frequent non-null value (ties go to the smallest)
     missing: int = 0             # rows where it is null
     mean: float | None = None    # mean of the non-null values (mean columns only)
-    values: tuple = ()           # distinct non-null values (small-domain expressions only)
+    values: tuple = ()           # distinct non-null results (domains only)
 
 
 def profile_columns(df: DataFrame, mode_columns: Sequence[str] = (),
                     mean_columns: Sequence[str] = (),
-                    domains: dict[str, Column] | None = None) -> dict[str, ColumnProfile]:
+                    domains: dict[str, tuple[str, Callable[[Column], Column]]] | None = None,
+                    ) -> dict[str, ColumnProfile]:
     """Most frequent values, missing counts, means and small value sets, in one pass.
 
-    Every row emits one (name, value, number) entry per requested column, and
-    one keyed aggregation counts rows per (name, value) and sums the numbers;
-    a second, tiny aggregation per name picks the top value, adds up the
-    missing rows and the sums, and gathers the distinct values of the
-    ``domains`` expressions (whose values must be few, such as band codes).
-    Both aggregations have fixed-width buffers and combine map-side, so the
-    work is spread over the distinct values and no task holds a column's whole
-    value set. Values travel as text, whose order matches the column's own for
-    text and ISO dates, the types a most frequent value is learned for.
+    Every row emits one (name, value) entry per mode column; the first of them
+    also carries the row's numbers. One keyed aggregation counts rows per
+    (name, value) and sums the numbers; a second, tiny aggregation per name picks
+    the top value and adds up the missing rows and the sums. ``domains`` names
+    functions of a mode column whose results are few, such as band codes; they
+    are evaluated once per distinct value. Both aggregations combine map-side,
+    so the work is spread over the distinct values and no task holds a column's
+    whole value set. Values travel as text, whose order matches the column's own
+    for text and ISO dates, the types a most frequent value is learned for.
     """
     domains = dict(domains or {})
     names = list(mode_columns) + list(mean_columns) + list(domains)
@@ -58,43 +59,44 @@ def profile_columns(df: DataFrame, mode_columns: Sequence[str] = (),
     if wrong:
         raise TypeError(f"most frequent values are learned for text and date columns, not {wrong}")
 
-    def entry(name: str, value: Column, number: Column) -> Column:
-        return F.struct(F.lit(name).alias("name"), value.cast("string").alias("value"),
-                        number.cast("double").alias("number"))
-
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    entries = ([entry(c, F.col(c), no_number) for c in mode_columns]
-               + [entry(c, no_text, F.col(c)) for c in mean_columns]
-               + [entry(n, e, no_number) for n, e in domains.items()])
-    pairs = df.select(F.explode(F.array(*entries)).alias("p")).select("p.name", "p.value", "p.number")
-    counts = pairs.groupBy("name", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("number").alias("total"), F.count("number").alias("known"))
-    value = F.col("value")
+    # Without a mode column, one unnamed entry carries the numbers.
+    carriers = list(mode_columns) or [""]
+    numbers = range(len(mean_columns))
+    entries = [F.struct(
+        F.lit(name).alias("name"), (F.col(name) if name else F.lit(None)).cast("string").alias("value"),
+        *[(F.col(m) if name == carriers[0] else F.lit(None)).cast("double").alias(f"number{i}")
+          for i, m in enumerate(mean_columns)]) for name in carriers]
+    counts = df.select(F.explode(F.array(*entries)).alias("p")).select("p.*").groupBy("name", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(f"number{i}").alias(f"total{i}") for i in numbers],
+        *[F.count(f"number{i}").alias(f"known{i}") for i in numbers])
+    value, n = F.col("value"), F.col("n")
+    counts = counts.withColumns({
+        f"domain{i}": F.when(F.col("name") == source, of(value.cast(types[source])))
+        for i, (source, of) in enumerate(domains.values())})
     per_name = counts.groupBy("name").agg(
-        F.min_by(value, F.when(value.isNotNull(), F.struct((-F.col("n")).alias("c"), value.alias("v"))))
-        .alias("mode"),
-        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+        F.min_by(value, F.when(value.isNotNull(), F.struct((-n).alias("c"), value.alias("v")))).alias("mode"),
+        F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("missing"),
         F.sum("n").alias("rows"),
-        F.sum("total").alias("total"),
-        F.sum("known").alias("known"),
-        F.collect_set(F.when(F.col("name").isin(list(domains) or [""]), value)).alias("values"),
+        *[F.sum(f"{what}{i}").alias(f"{what}{i}") for i in numbers for what in ("total", "known")],
+        *[F.collect_set(f"domain{i}").alias(f"values{i}") for i in range(len(domains))],
+        *[F.coalesce(F.sum(F.when(F.col(f"domain{i}").isNull(), n)), F.lit(0)).alias(f"outside{i}")
+          for i in range(len(domains))],
     )
     rows = {r["name"]: r for r in per_name.collect()}
-    out: dict[str, ColumnProfile] = {}
-    for name in names:
-        r = rows.get(name)
-        if r is None:  # an empty table
-            out[name] = ColumnProfile()
-            continue
-        mode = r["mode"]
-        if name in types and mode is not None:
-            mode = _from_text(mode, types[name])
-        if name in mean_columns:
-            missing, mean = r["rows"] - r["known"], (r["total"] / r["known"] if r["known"] else None)
-        else:
-            missing, mean = r["missing"], None
-        out[name] = ColumnProfile(mode if name in types else None, int(missing), mean,
-                                  tuple(sorted(r["values"])) if name in domains else ())
+    if not rows:  # an empty table
+        return {name: ColumnProfile() for name in names}
+    out = {}
+    for name in mode_columns:
+        mode = rows[name]["mode"]
+        out[name] = ColumnProfile(None if mode is None else _from_text(mode, types[name]), int(rows[name]["missing"]))
+    carrier = rows[carriers[0]]
+    for i, name in enumerate(mean_columns):
+        known = carrier[f"known{i}"]
+        out[name] = ColumnProfile(missing=carrier["rows"] - known, mean=carrier[f"total{i}"] / known if known else None)
+    for i, (name, (source, _)) in enumerate(domains.items()):
+        out[name] = ColumnProfile(missing=int(rows[source][f"outside{i}"]),
+                                  values=tuple(sorted(rows[source][f"values{i}"])))
     return out
 
 

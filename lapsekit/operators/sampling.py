@@ -7,10 +7,10 @@ below it: one comparison per key, with no join and no sort of all keys.
 
 To find the threshold without sorting every key in one task, keys are counted
 per hash bucket (the top bits of the hash, so buckets are ordered like the
-hashes): the cumulative counts name the bucket that holds the k-th pair, and
-only that bucket's keys are sorted. The histogram has at most
-``2**bucket_bits`` rows whatever the data size, and the boundary bucket holds
-about ``n / 2**bucket_bits`` keys.
+hashes): the cumulative counts name the bucket that holds the k-th pair. While
+that bucket is large, its keys are counted by the next bits of the hash; the
+last bucket's keys are sorted. Neither a histogram nor that last bucket has more
+than ``2**bucket_bits`` rows, whatever the data size.
 """
 
 from __future__ import annotations
@@ -38,25 +38,24 @@ def flag_sample(keys: DataFrame, key: str, fraction: float, seed: int, out: str
     """
     h = F.col("__h")
     hashed = keys.withColumn("__h", sample_hash(key, seed))
-    # An arithmetic shift keeps the signed order of the hashes.
-    bucket = F.shiftright(h, 64 - bucket_bits)
-    hist = sorted((r["b"], r["n"]) for r in
-                  hashed.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect())
-    n = sum(c for _, c in hist)
-    k = exact_size(n, fraction)
-    if k <= 0:
+    n = hashed.count()
+    rank = exact_size(n, fraction)
+    if rank <= 0:
         flag = F.lit(0)
-    elif k >= n:
+    elif rank >= n:
         flag = F.lit(1)
     else:
-        before = 0
-        for b, c in hist:
-            if before + c >= k:
-                boundary, rank = b, k - before
-                break
-            before += c
-        edge = (hashed.filter(bucket == F.lit(boundary)).select("__h", key)
-                .orderBy("__h", key).offset(rank - 1).limit(1).first())
+        rows, size, bits = hashed.select("__h", key), n, 0
+        while size > 2 ** bucket_bits and bits < 64:
+            bits = min(bits + bucket_bits, 64)
+            # An arithmetic shift keeps the signed order of the hashes.
+            bucket = F.shiftright(h, 64 - bits)
+            for boundary, size in sorted(map(tuple, rows.groupBy(bucket).count().collect())):
+                if rank <= size:
+                    break
+                rank -= size
+            rows = rows.filter(bucket == F.lit(boundary))
+        edge = rows.orderBy("__h", key).offset(rank - 1).limit(1).first()
         t_hash, t_key = edge["__h"], edge[key]
         at_or_below = (h < F.lit(t_hash)) | ((h == F.lit(t_hash)) & (F.col(key) <= F.lit(t_key)))
         flag = F.when(at_or_below, 1).otherwise(0)

@@ -103,7 +103,7 @@ def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
     band_of = {"year_of_birth": lambda c: birth_band(c.cast("string"), cfg),
                "customer_fidelity": lambda c: tenure_band(c.cast("date"), cfg)}
     profile = profile_columns(ledger, modes, means, domains={
-        f"{b}_band": band_of[b](F.col(sources[b])) for b in bands})
+        f"{b}_band": (sources[b], band_of[b]) for b in bands})
     values = {c: profile[c].mode for c in modes}
     values.update({c: profile[c].mean for c in means})
     fills = FillValues({c: values[c] for c in IMPUTED_COLUMNS if c in values})
@@ -113,7 +113,7 @@ def fit_preprocessing(ledger: DataFrame, cfg: ChurnConfig = DEFAULT_CONFIG,
         F.lit(0), *[band_of[b](F.lit(values[sources[b]])).alias(b) for b in bands]).first()
 
     def occurring(band: str) -> list[int]:
-        seen = {int(v) for v in profile[f"{band}_band"].values}
+        seen = set(profile[f"{band}_band"].values)
         if profile[sources[band]].missing > 0 and filled[band] is not None:
             seen.add(filled[band])
         return sorted(seen)

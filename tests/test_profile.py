@@ -31,11 +31,12 @@ def brute_mode(values):
 
 def test_profile_matches_plain_python(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    band = F.when(F.col("code") > 6, F.lit(1)).when(F.col("code").isNotNull(), F.lit(0))
-    got = profile_columns(df, ["gender", "day"], ["amount", "unknown"], domains={"band": band})
+    got = profile_columns(df, ["gender", "day"], ["amount", "unknown"], domains={
+        "band": ("day", lambda day: F.year(day) - 2018),
+        "only_f": ("gender", lambda gender: F.when(gender == "F", 7))})
 
     cols = list(zip(*ROWS))
-    gender, day, amount, unknown, code = cols
+    gender, day, amount, unknown, _ = cols
     # A tie between M and F (two rows each) goes to the smaller text.
     assert got["gender"].mode == brute_mode(gender) == "F"
     assert got["gender"].missing == 2
@@ -45,8 +46,16 @@ def test_profile_matches_plain_python(spark):
     assert got["amount"].mean == pytest.approx(sum(known) / len(known))
     assert got["amount"].missing == len(amount) - len(known)
     assert got["unknown"].mean is None and got["unknown"].missing == len(unknown)
-    assert got["band"].values == (0, 1) or got["band"].values == ("0", "1")
-    assert got["band"].missing == sum(c is None for c in code)
+    assert got["band"].values == (0, 1)
+    assert got["band"].missing == sum(d is None for d in day)
+    assert got["only_f"].values == (7,)
+    assert got["only_f"].missing == sum(g != "F" for g in gender)
+
+
+def test_means_without_a_mode_column(spark):
+    got = profile_columns(spark.createDataFrame(ROWS, SCHEMA), mean_columns=["code", "unknown"])
+    assert got["code"].mean == pytest.approx(38 / 5) and got["code"].missing == 1
+    assert got["unknown"].mean is None
 
 
 def test_profile_of_an_empty_table(spark):
