@@ -5,7 +5,8 @@ task. Here the ordering is split in two levels instead: records are grouped by
 (customer, day), which has few rows even for the busiest customer, and the
 per-customer ordering runs only over the distinct days of each customer, a
 table bounded by the calendar. Results are joined back on (customer, day),
-which spreads a busy customer over as many tasks as it has days. Numbering
+which spreads a busy customer over as many tasks as it has days; adaptive
+execution splits a day that is still too large for one task. Numbering
 rows goes one level further and splits a day into blocks of file positions.
 """
 

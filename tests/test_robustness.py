@@ -12,6 +12,7 @@ from lapsekit.config import DEFAULT_CONFIG
 from lapsekit.functions import columns as C
 from lapsekit.operators.encoding import encode_ranks
 from lapsekit.operators.joins import with_group_stat
+from lapsekit.operators.windows import event_gaps
 from lapsekit.plans.features import banded_ledger, fit_preprocessing
 from lapsekit.plans.model import fit_logistic
 from lapsekit.queries import cleaning, common, customers, records, streams
@@ -73,9 +74,12 @@ def test_a_dominant_customer_is_split_over_tasks(spark):
     try:
         rows = spark.range(0, 400_000, 1, 8).select(
             F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), F.rand(1).alias("v"))
-        out = with_group_stat(rows, "k", "v", "sum", "total")
-        out.collect()
-        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+        # Half of all rows belong to one customer, and all of that customer's rows to one day.
+        dated = rows.select("k", F.date_add(F.lit("2019-01-02").cast("date"), (F.col("k") % 300).cast("int")).alias("d"),
+                            F.monotonically_increasing_id().alias("line"))
+        for out in (with_group_stat(rows, "k", "v", "sum", "total"), event_gaps(dated, "k", "d", "line")):
+            out.collect()
+            assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
