@@ -23,32 +23,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-IDLE_SHARE = 4
+SCAN_TASKS = "spark.lapsekit.ledger.scanTasks"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` dealt round-robin over the cores when its scan would leave most of them idle.
+def read_ledger_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A ledger table, one task per split of its files.
 
-    A scan has as many tasks as its files have splits, and a file written as a
-    single row group is one split however large it is. When the scan has at
-    most a quarter as many splits as the cluster has cores, one round-robin
-    shuffle lets typing and map-side aggregation use every core. A scan with
-    more splits (any large table) is returned unchanged: there the extra
-    parallelism would not pay for shuffling the raw records. ``min_partitions``
-    forces a target instead.
+    A file written as a single row group is one split however large it is. For such
+    files the session setting ``spark.lapsekit.ledger.scanTasks`` deals the records
+    over that many tasks, at the price of one shuffle of the raw records.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if min_partitions is not None:
-        return df if splits >= min_partitions else df.repartition(min_partitions)
-    if splits * IDLE_SHARE > cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_ledger_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A ledger table spread over the cluster's cores (see ``spread``)."""
-    return spread(read_table(spark, folder, name))
+    table = read_table(spark, folder, name)
+    tasks = spark.conf.get(SCAN_TASKS, None)
+    return table.repartition(int(tasks)) if tasks else table
 
 
 def normalize_nulls(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:

@@ -6,7 +6,7 @@ from lapsekit.config import DEFAULT_CONFIG
 from lapsekit.plans.features import customer_table, fit_preprocessing
 from lapsekit.plans.model import LinearModel
 from lapsekit.queries import common, records
-from lapsekit.sources.ledger import parse_export_lines
+from lapsekit.sources.ledger import SCAN_TASKS, parse_export_lines, read_ledger_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -58,3 +58,14 @@ def test_ordered_operators_never_sort_a_customer_whole(spark, small):
     assert_no_python(plan)
     first = physical(records.agg_first(spark, small))
     assert "Window" not in first and "SortAggregate" not in first
+
+
+def test_records_are_dealt_over_tasks_only_on_request(spark, small):
+    assert "Exchange" not in physical(read_ledger_table(spark, small, "bet_ledger"))
+    spark.conf.set(SCAN_TASKS, "5")
+    try:
+        dealt = read_ledger_table(spark, small, "bet_ledger")
+        assert "RoundRobinPartitioning(5)" in physical(dealt)
+        assert dealt.count() == spark.read.parquet(f"{small}/bet_ledger.parquet").count()
+    finally:
+        spark.conf.unset(SCAN_TASKS)
