@@ -20,7 +20,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from lapsekit.llm.monotone import U, Monotone, encode, first_match
-from lapsekit.llm.storage import mapped, new_file
+from lapsekit.llm.storage import has_file, mapped, new_file
 from lapsekit.llm.words import read_table, text_slices
 from lapsekit.session import new_table_path, write_table
 
@@ -39,6 +39,8 @@ STEP = 4096
 ROWS_PER_SHARD = 2_000_000
 SHARD_BIT = 40
 END = b"\n"  # no word holds white space
+# Counting takes as much text at once as it can, since more repeats then fall together.
+COUNTED_BYTES = 64 << 20
 GRAMS = "shard int, contexts binary, words binary, counts binary"
 
 
@@ -216,8 +218,8 @@ def count_words(documents: DataFrame) -> DataFrame:
     """``word`` (hash) and ``n`` over all documents, ends included."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = Text.read(batch["text"].to_pylist())
+        for some in chain.from_iterable(text_slices(batch, most=COUNTED_BYTES) for batch in batches):
+            text = Text.read(some["text"].to_pylist())
             counts = np.bincount(text.tokens[~text.first], minlength=len(text.words))
             yield pa.RecordBatch.from_arrays([pa.array(text.words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
@@ -245,17 +247,17 @@ def count_successors(documents: DataFrame, trie: Trie, bits: int) -> DataFrame:
     level = len(trie.bits) + 1
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = Text.read(batch["text"].to_pylist())
+        for some in chain.from_iterable(text_slices(batch, most=COUNTED_BYTES) for batch in batches):
+            text = Text.read(some["text"].to_pylist())
             *_, (_, contexts, words, at, _) = trie.walk(text, level)
             counts = np.bincount(at[at >= 0], minlength=len(words)).astype("<u4")
             shards = shard_of(mixed(contexts, words), bits)
             order = np.lexsort((words, contexts, shards))
             rows = []
-            for shard, some in enumerate(np.split(order, np.searchsorted(shards[order], np.arange(1, 1 << bits)))):
-                if len(some):
-                    steps = np.diff(contexts[some], prepend=U(0))  # small numbers, which compress well
-                    rows.append((shard, steps.tobytes(), (words[some] >> U(32)).astype("<u4").tobytes(), counts[some].tobytes()))
+            for shard, mine in enumerate(np.split(order, np.searchsorted(shards[order], np.arange(1, 1 << bits)))):
+                if len(mine):
+                    steps = np.diff(contexts[mine], prepend=U(0))  # small numbers, which compress well
+                    rows.append((shard, steps.tobytes(), (words[mine] >> U(32)).astype("<u4").tobytes(), counts[mine].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
                 zip(*rows), ("int32", "binary", "binary", "binary"))] if rows else [pa.array([], t) for t in (
                     "int32", "binary", "binary", "binary")], ["shard", "contexts", "words", "counts"])
@@ -319,13 +321,6 @@ def build_trie(documents: DataFrame, folder: str, order: int = ORDER, prior: flo
     return trie
 
 
-def has_file(folder: str, name: str) -> bool:
-    from lapsekit.llm.storage import _open
-
-    system, path = _open(folder)
-    return bool(system.get_file_info(f"{path}/{name}").type)
-
-
 def score_texts(documents: DataFrame, trie: Trie) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every document.
 

@@ -27,6 +27,11 @@ def new_file(folder: str, name: str):
     system.move(part, f"{path}/{name}")
 
 
+def has_file(folder: str, name: str) -> bool:
+    system, path = _open(folder)
+    return system.get_file_info(f"{path}/{name}").is_file
+
+
 def mapped(folder: str, name: str, dtype) -> np.ndarray:
     """A file as an array: memory-mapped where the folder is mounted, else read whole."""
     system, path = _open(folder)
