@@ -68,7 +68,7 @@ def shard_of(hashes: np.ndarray, bits: int) -> np.ndarray:
 class Text:
     """A run of documents as numbers: each starts and ends with the end mark."""
 
-    words: np.ndarray  # hash of each distinct word
+    words: np.ndarray  # hash of each distinct word, ascending, so that lookups go through the trie in order
     tokens: np.ndarray  # position in ``words``
     document: np.ndarray  # of each token
     first: np.ndarray  # whether it is the mark before a document
@@ -83,10 +83,13 @@ class Text:
             tokens += [0, *map(number.__getitem__, words), 0]
             lengths.append(len(words) + 2)
         hashes = np.frombuffer(b"".join(map(xxh64_digest, number)), ">u8").astype(U)
+        order = np.argsort(hashes)
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
         lengths = np.array(lengths, np.int64)
         first = np.zeros(len(tokens), bool)
         first[np.cumsum(lengths) - lengths] = True
-        return cls(hashes, np.array(tokens, np.int64), np.repeat(np.arange(len(texts)), lengths), first)
+        return cls(hashes[order], rank[np.array(tokens, np.int64)], np.repeat(np.arange(len(texts)), lengths), first)
 
 
 class Shard:
@@ -107,12 +110,14 @@ class Shard:
         """The position of each successor, or -1. On level 1 the words are what is sorted."""
         if self.level == 1:
             return self.contexts.find(words)
-        context = self.contexts.find(contexts)
+        # A context's successors are asked for in a row, so it is looked up once for all of them.
+        new = np.concatenate([[True], contexts[1:] != contexts[:-1]])
+        context = self.contexts.find(contexts[new])
         known = np.flatnonzero(context >= 0)
-        start, end = (self.pointers.get(context[known] + i).astype(np.int64) for i in (0, 1))
-        out = np.full(len(words), -1)
-        out[known] = first_match(self.keys.__getitem__, start, end, (words[known] >> U(32)).astype(np.uint32))
-        return out
+        start, end = np.zeros((2, len(context)), np.int64)
+        start[known], end[known] = (self.pointers.get(context[known] + i) for i in (0, 1))
+        each = np.cumsum(new) - 1
+        return first_match(self.keys.__getitem__, start[each], end[each], (words >> U(32)).astype(np.uint32))
 
 
 def write_shard(folder: str, level: int, shard: int, arrays: dict[str, np.ndarray]) -> None:
