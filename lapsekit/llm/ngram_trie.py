@@ -4,7 +4,8 @@ Level 1 holds every word of the training text with its count. A node of level k
 words; it is found among the successors of its first k - 1 words. Levels are cut into shards, files of the shared
 folder that scoring tasks map into memory: sorted contexts, monotone pointers to where
 each context's successors begin, the successors' keys, and two 16-bit codes for each: the logarithms of
-its probability and of the weight it gives, as a context, to shorter ones. N-grams seen once are left out from level 2 on.
+its probability and of the weight it gives, as a context, to shorter ones. N-grams seen once are kept: what a context's
+successors have and what it gives to shorter ones then add up to 1.
 
 The probability of a word w after a context h is
 
@@ -271,7 +272,7 @@ def count_successors(documents: DataFrame, trie: Trie, bits: int) -> DataFrame:
 
 
 def write_successors(grams: DataFrame, trie: Trie) -> None:
-    """The next level: n-grams seen more than once."""
+    """The next level: every n-gram counted."""
     level = len(trie.bits) + 1
 
     def write(table: pa.Table) -> pa.Table:
@@ -282,7 +283,6 @@ def write_successors(grams: DataFrame, trie: Trie) -> None:
         contexts, keys = contexts[order], keys[order]
         new = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (keys[1:] != keys[:-1])]))
         counts = np.add.reduceat(counts[order].astype(np.int64), new)
-        new, counts = new[counts > 1], counts[counts > 1]
         contexts, keys = contexts[new], keys[new]
         parents, starts = np.unique(contexts, return_index=True)
         sizes = np.diff(np.append(starts, len(contexts)))

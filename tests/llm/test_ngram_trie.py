@@ -38,7 +38,6 @@ def plain_scores(train, texts, order, prior):
             grams[k].update(tuple(row[i:i + k]) for i in range(1 if k == 1 else 0, len(row) - k + 1))
     total, distinct = sum(grams[1].values()), len(grams[1])
     once = sum(c == 1 for c in grams[1].values())
-    kept = lambda gram: grams[len(gram)][gram] if len(gram) == 1 or grams[len(gram)][gram] > 1 else 0
     out = []
     for text in texts:
         row, base, score = [None, *tokens(text)], 0, 0
@@ -48,9 +47,9 @@ def plain_scores(train, texts, order, prior):
             p = (c - once / distinct) / total if c else max(once, 0.5) / total
             for k in range(2, min(order, i + 1) + 1):
                 context = tuple(row[i - k + 1:i])
-                if kept(context):
-                    weight = prior / (kept(context) + prior)
-                    p = kept((*context, row[i])) * weight / prior + weight * p
+                if grams[k - 1][context]:
+                    weight = prior / (grams[k - 1][context] + prior)
+                    p = grams[k][*context, row[i]] * weight / prior + weight * p
             score += math.log10(p)
         out.append((len(row) - 1, sum(grams[1][t,] > 0 for t in row[1:]), base, score))
     return out
@@ -77,6 +76,8 @@ def test_documents_score_better_than_by_single_words(spark, small):
     for held_out in (True, False):
         some = [r for r in rows if r.held_out == held_out]
         assert sum(r.score for r in some) > sum(r.base_score for r in some)
+    # Every pair of a training text is known, also those seen once.
+    assert all(r.score > r.base_score for r in rows if not r.held_out and r.n_tokens > 1)
 
 
 def test_no_documents(spark, tmp_path):
