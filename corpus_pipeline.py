@@ -32,8 +32,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id`` and SentencePiece ``ids`` of each document."""
-    return encode_documents(docs, default_model(), spans=False)
+    """``doc_id`` and SentencePiece ``ids`` of each document, with the source bytes of each id."""
+    return encode_documents(docs, default_model())
 
 
 STAGES = [

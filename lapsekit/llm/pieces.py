@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,7 +22,7 @@ from lapsekit.llm.words import read_table, text_slices
 
 SPACE = "▁"
 UNITS_KEPT = 400_000
-UNIT = re.compile(r" +[^ ]*")
+UNIT = re.compile(f"[ {SPACE}]+[^ {SPACE}]*")
 
 _open_encoders: dict[str, PieceEncoder] = {}
 
@@ -31,56 +32,102 @@ class PieceEncoder:
 
     Where the model leaves characters as they are and has no piece with a space after another
     character, merges never cross from a word into the next space. Each run of spaces with its word
-    is then encoded once and remembered. Other models encode every text whole.
+    is then encoded and projected once and remembered. Other models encode every text whole.
     """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
-        pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
-        probe = " é ﬁ  Á　b\t  "
+        numbers = range(self.model.get_piece_size())
+        pieces = [self.model.id_to_piece(i) for i in numbers]
+        probe = " é ﬁ  Á　b\t  "
         self.by_unit = (not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
                         and self.model.normalize(probe) == SPACE + probe.replace(" ", SPACE))
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """The library's ids of each text, without begin and end; null is empty."""
+        # How many normalised characters a piece covers, and how many it adds to those before it: of a
+        # character's byte pieces each covers it and the first adds it.
+        byte = [int(p[3:5], 16) if self.model.is_byte(i) else None for i, p in zip(numbers, pieces)]
+        self.covers = np.array([len(p) if b is None else 1 for p, b in zip(pieces, byte)])
+        self.adds = np.array([len(p) if b is None else b & 0xC0 != 0x80 for p, b in zip(pieces, byte)], np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.sizes = np.zeros(0, np.int64)  # bytes of each known unit
+        self.firsts = np.zeros(1, np.int64)  # where its pieces start, and last where all end
+        self.pieces = np.zeros((3, 0), np.int32)  # id, first byte and end byte in the unit
+
+    def project(self, texts: list[str], ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each text has; and id, first byte and end byte of all pieces, through the normaliser's record."""
+        source, lengths = array("i"), []
+        for text in texts:
+            record = self.model.normalize(text, with_offsets=True)[1]
+            source.extend(record)
+            lengths.append(len(record))
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+        before = lambda sizes: np.repeat(np.cumsum(sizes) - sizes, counts)
+        added = np.concatenate([[0], np.cumsum(self.adds[flat])])
+        at = added[1:] - added[before(counts)] + before(np.array(lengths, np.int64))
+        raw = np.frombuffer("".join(texts).encode(), np.uint8)
+        characters = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))
+        start = before(np.fromiter(map(len, texts), np.int64, len(texts)))
+        source = np.array(source, np.int64)
+        first, end = (characters[start + source[i]] - characters[start] for i in (at - self.covers[flat], at))
+        return counts, np.array([flat, first, end], np.int32)
+
+    def learn(self, units: list[str]) -> None:
+        # The model puts a space before a text, which stands for the unit's first.
+        texts = [u[1:] for u in units]
+        # A single space is the prefix of an empty text.
+        alone = [self.model.piece_to_id(SPACE)]
+        counts, pieces = self.project(texts, [ids if t else [] for t, ids in zip(texts, self.model.encode(texts, num_threads=1))])
+        spaces = np.array([len(u[0].encode()) for u in units])
+        pieces[1:] += np.repeat(spaces, counts).astype(np.int32)
+        starts = np.cumsum(counts) - counts
+        pieces[1, starts[counts > 0]] = 0
+        empty = np.flatnonzero(counts == 0)
+        pieces = np.insert(pieces, starts[empty], np.array([alone * len(empty), [0] * len(empty), spaces[empty]]), axis=1)
+        counts[empty] = 1
+        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
+        self.sizes = np.append(self.sizes, [len(u.encode()) for u in units])
+        self.firsts = np.append(self.firsts, self.firsts[-1] + np.cumsum(counts))
+        self.pieces = np.concatenate([self.pieces, pieces], axis=1)
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each text has, without begin and end; and id, first byte and end byte of all pieces.
+
+        Bytes are those of the text in UTF-8. The spans cover it without gaps. Several pieces can share one source character, as
+        byte pieces do: each byte of an unknown character then gets the character's whole span. Null is empty.
+        """
         if not self.by_unit:
-            return self.model.encode([t or "" for t in texts], num_threads=1)
-        # The model puts a space before a text and reads its space sign as a space.
-        split = [UNIT.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+            texts = [t or "" for t in texts]
+            return self.project(texts, self.model.encode(texts, num_threads=1))
+        split = [UNIT.findall(" " + t) if t else [] for t in texts]
         if len(self.known) > UNITS_KEPT:
-            self.known.clear()
+            self.forget()
         new = list({u for units in split for u in units} - self.known.keys())
-        # That first space is added again here. A single space is the prefix of an empty text.
-        for unit, ids in zip(new, self.model.encode([u[1:] for u in new], num_threads=1)):
-            self.known[unit] = tuple(ids) if unit != " " else (self.model.piece_to_id(SPACE),)
-        return [list(chain.from_iterable(map(self.known.__getitem__, units))) for units in split]
+        if new:
+            self.learn(new)
+        units = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        edges = np.cumsum([0, *map(len, split)])
+        # Where each unit starts in its text, which lacks the space put before it.
+        ends = np.concatenate([[0], np.cumsum(self.sizes[units])])
+        start = ends[:-1] - np.repeat(ends[edges[:-1]], np.diff(edges)) - 1
+        counts = self.firsts[units + 1] - self.firsts[units]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        found = self.pieces[:, np.arange(total[-1]) + np.repeat(self.firsts[units] - total[:-1], counts)]
+        found[1:] = np.maximum(found[1:] + np.repeat(start, counts), 0)
+        return np.diff(total[edges]), found
 
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """(id, first byte, end byte) of each piece, in the UTF-8 bytes of ``text``.
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """The library's ids of each text."""
+        counts, (ids, _, _) = self.align(texts)
+        return [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
 
-        The spans cover the text without gaps. Several pieces can share one source character, as byte pieces do: each byte
-        of an unknown character then gets the character's whole span.
-        """
-        if not text:
-            return []
-        normal, source = self.model.normalize(text, with_offsets=True)
-        ends = np.cumsum([0, *(len(c.encode()) for c in text)])
-        spans, at, pending = [], 0, b""
-        for i in self.encode([text])[0]:
-            if self.model.is_byte(i):
-                first = at
-                pending += bytes([int(self.model.id_to_piece(i)[3:5], 16)])
-                if len(pending) == len(normal[at].encode()):
-                    at, pending = at + 1, b""
-                last = first + 1
-            else:
-                first, at = at, at + len(self.model.id_to_piece(i))
-                last = at
-            spans.append((i, int(ends[source[first]]), int(ends[source[last]])))
-        return spans
+    def spans(self, text: str) -> list[tuple[int, int, int]]:
+        """(id, first byte, end byte) of each piece of a text."""
+        return list(zip(*self.align([text])[1].tolist()))
 
 
 def open_encoder(path: str) -> PieceEncoder:
@@ -94,30 +141,26 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_documents(documents: DataFrame, model: str, spans: bool = True) -> DataFrame:
+def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and ``ids`` of each document, and ``starts`` and ``ends``: the source bytes of each id.
 
     A null text counts as empty and has no ids. Repeated rows are encoded alike. Only ``doc_id`` and ``text`` are
-    read. ``spans=False`` leaves the positions out.
+    read.
     """
-    fields = ["ids", "starts", "ends"] if spans else ["ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = open_encoder(model)
         for batch in batches:
             for some in text_slices(batch, most=1 << 20):
-                texts = some["text"].to_pylist()
-                if spans:
-                    rows = [encoder.spans(t or "") for t in texts]
-                    columns = [[[r[k] for r in row] for row in rows] for k in range(3)]
-                else:
-                    columns = [encoder.encode(texts)]
+                counts, pieces = encoder.align(some["text"].to_pylist())
+                offsets = pa.array(np.cumsum([0, *counts]), "int32")
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["doc_id", *fields])
+                    [some["doc_id"], *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in pieces)],
+                    ["doc_id", "ids", "starts", "ends"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    schema = ", ".join([f"doc_id {kind}", *(f"{f} array<int>" for f in fields)])
-    return documents.select("doc_id", "text").mapInArrow(encode, schema)
+    return documents.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>, starts array<int>, ends array<int>")
 
 
 def decoded_digests(encoded: DataFrame, model: str) -> DataFrame:
@@ -148,4 +191,4 @@ def document_pieces(spark: SparkSession, folder: str, model: str | None = None)
     ``model`` defaults to ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
     """
     model = model or default_model()
-    return decoded_digests(encode_documents(read_table(spark, folder, "documents"), model, spans=False), model)
+    return decoded_digests(encode_documents(read_table(spark, folder, "documents"), model), model)

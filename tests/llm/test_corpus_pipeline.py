@@ -18,7 +18,10 @@ def test_each_stage_keeps_the_columns_and_its_decisions(spark, small, tmp_path):
         assert docs.columns == columns or i == len(STAGES) - 1
     assert len(kept[1]) < len(kept[0]) and len(kept[2]) < len(kept[1])
     model = PieceEncoder(default_model()).model
-    assert all(r.ids == model.encode(texts[r.doc_id]) for r in docs.collect())
+    for r in docs.collect():
+        assert r.ids == model.encode(texts[r.doc_id])
+        assert len(r.starts) == len(r.ends) == len(r.ids)
+        assert not r.ids or (r.starts[0], r.ends[-1]) == (0, len(texts[r.doc_id].encode()))
 
 
 def test_odd_documents_pass_through(spark, odd):
