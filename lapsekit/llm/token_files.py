@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,18 @@ def lowered(text: str) -> str:
     return text if "<|" in text else text.lower()
 
 
+@cache
+def gains_mark(letter: str) -> bool:
+    """Whether a letter ends in a combining mark once composed and lower-cased, as a capital I with dot does."""
+    return unicodedata.category(unicodedata.normalize("NFC", letter).lower()[-1])[0] == "M"
+
+
+def trailed(word: str) -> re.Match | None:
+    """A word and the punctuation after it, unless the tokenizer joins that with a mark before it."""
+    match = TRAILED.fullmatch(word)
+    return match if match and not gains_mark(match[1][-1]) else None
+
+
 class WordTokenizer:
     """A tokenizer that drops white space and case, run once per distinct word.
 
@@ -61,7 +75,7 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
-        parts = {w: TRAILED.fullmatch(w) for w in words}
+        parts = {w: trailed(w) for w in words}
         single = {p for w, m in parts.items() for p in (m.groups() if m else (w,))} - self.known.keys()
         single = list(single)
         for i in range(0, len(single), 10_000):

@@ -41,6 +41,10 @@ def test_words_encode_like_whole_texts(words, spark, small):
     check_words(words, ODD + texts)
 
 
+def test_letters_that_gain_a_mark_stay_with_their_punctuation(words):
+    check_words(words, ["BELEDİYESİ.", "İ?! x", "\u0915\u0958.", "\ufb2a, a"])
+
+
 @settings(max_examples=300, deadline=None)
 @given(TEXTS)
 def test_words_encode_like_generated_texts(words, text):
