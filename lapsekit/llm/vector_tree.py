@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample and every vector is put into its leaf. A query
 walks the tree best bin first: a priority queue holds the branches it has passed, nearest centre first. How many
 leaves it visits is calibrated: the number is widened until a sample of queries, checked
-against all rows, finds the wanted share of its true neighbours.
+against all rows, finds the wanted share of its true neighbours. A query whose leaves hold too few rows visits more.
 """
 
 from __future__ import annotations
@@ -73,10 +73,10 @@ def leaves_of(root: Node, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def leaf_order(root: Node, query: np.ndarray, most: int) -> list[int]:
-    """The first ``most`` leaves that a best-bin-first walk visits."""
-    queue, order, number = [(0.0, 0, root)], [], 1
-    while queue and len(order) < most:
+def leaf_order(root: Node, query: np.ndarray, visits: int, sizes: np.ndarray, rows: int = 0) -> list[int]:
+    """The first ``visits`` leaves of a best-bin-first walk, and further ones until they hold ``rows`` rows by ``sizes``."""
+    queue, order, number, held = [(0.0, 0, root)], [], 1, 0
+    while queue and (len(order) < visits or held < rows):
         _, _, node = heapq.heappop(queue)
         while node.centres is not None:
             away = distances(query[None], node.centres)[0]
@@ -87,6 +87,7 @@ def leaf_order(root: Node, query: np.ndarray, most: int) -> list[int]:
                     number += 1
             node = node.children[near]
         order.append(node.leaf)
+        held += sizes[node.leaf]
     return order
 
 
@@ -132,14 +133,14 @@ def _visit(index: DataFrame, k: int, query_ids: np.ndarray, asked: np.ndarray, v
     return search(index, k, query_ids, scan, np.full(len(asked), -np.inf), "double")
 
 
-def calibrated_visits(index: DataFrame, root: Node, leaves: int, k: int, query_ids: np.ndarray, asked: np.ndarray,
+def calibrated_visits(index: DataFrame, root: Node, sizes: np.ndarray, k: int, query_ids: np.ndarray, asked: np.ndarray,
                       recall: float) -> int:
     """The fewest leaf visits with which these queries find ``recall`` of their true neighbours."""
     true = ranked(_visit(index, k, query_ids, asked, None), k).select("query_id", "vec_id")
     pairs = np.array(true.join(index.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").collect())
     if not len(pairs):
-        return leaves
-    places = {q: {leaf: i for i, leaf in enumerate(leaf_order(root, v, leaves))} for q, v in zip(query_ids, asked)}
+        return len(sizes)
+    places = {q: {leaf: i for i, leaf in enumerate(leaf_order(root, v, len(sizes), sizes))} for q, v in zip(query_ids, asked)}
     needed = np.sort([places[q][leaf] + 1 for q, leaf in pairs])
     return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)])
 
@@ -158,15 +159,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
     if len(sample):
         root, leaves = fit_tree(sample)
         index = tree_index(vectors, root)
+        sizes = np.zeros(leaves, np.int64)
+        for leaf, held in index.groupBy("leaf").count().collect():
+            sizes[leaf] = held
         visits = leaves
         if len(sample) > LEAF_ROWS:
             trial_ids, trial = bounded_sample(queries, CALIBRATION_QUERIES)
             if len(trial):
-                visits = calibrated_visits(index, root, leaves, k, trial_ids, trial, recall)
+                visits = calibrated_visits(index, root, sizes, k, trial_ids, trial, recall)
         for query_ids, asked in query_blocks(queries):
             visited = np.zeros((len(asked), leaves), bool)
             for i, vector in enumerate(asked):
-                visited[i, leaf_order(root, vector, visits)] = True
+                # One row more, as the query itself may be among them.
+                visited[i, leaf_order(root, vector, visits, sizes, k + 1)] = True
             rows = rows.unionByName(write_table(_visit(index, k, query_ids, asked, visited), new_table_path(spark, "neighbours")))
     return ranked(rows, k).select("query_id", "rank", "vec_id", (-F.col("score")).alias("score"))
 

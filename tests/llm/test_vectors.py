@@ -69,6 +69,15 @@ def test_recall_on_clusters_with_a_very_common_vector(spark):
         assert found == [(i, -s) for i, s in ordered(ids, -(exact @ exact[own]), own, 5)]
 
 
+def test_outliers_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(200, 64))
+    vectors = np.vstack([np.repeat(centres, 30, 0) + rng.normal(size=(6000, 64)) * 0.01, rng.normal(size=(20, 64)) * 10])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    got = grouped(nearest_neighbours(table, table.filter("vec_id % 30 = 0 or vec_id >= 6000"), 10, recall=0.5).collect())
+    assert len(got) == 220 and all(len(found) == 10 for found in got.values())
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [0.0, 0.0]),
