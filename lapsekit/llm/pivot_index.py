@@ -95,7 +95,8 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
             annuli = []
             for run in runs(pivot):
                 away = to_pivots[:, pivot[run.start]]
-                annuli.append((np.maximum(away - distance[run.stop - 1], distance[run.start] - away), run))
+                # A task can read files in any order, so distances may fall within a run.
+                annuli.append((np.maximum(away - distance[run].max(), distance[run].min() - away), run))
             out = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
             for gap, run in sorted(annuli, key=lambda a: np.median(a[0])):
                 # What lies farther than the k-th best; a little slack for rounding.

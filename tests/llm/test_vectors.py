@@ -78,6 +78,26 @@ def test_outliers_get_all_their_neighbours(spark):
     assert len(got) == 220 and all(len(found) == 10 for found in got.values())
 
 
+def test_products_are_exact_when_a_task_reads_several_files_of_a_pivot(spark):
+    rng = np.random.default_rng(5)
+    # One dense group, and far ones that take the other pivots.
+    dense = np.array([1.0, 0, 0, 0, 0, 0]) + np.pad(rng.normal(size=(4000, 2)) * 0.1, ((0, 0), (1, 3)))
+    vectors = np.vstack([dense, rng.normal(size=(100, 6)) * [0.1, 1, 1, 1, 1, 1]])
+    vectors = np.rint(vectors / np.linalg.norm(vectors, axis=1)[:, None] * 100_000)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = grouped(highest_products(table, table.filter("vec_id % 20 = 0"), 5).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for own, found in got.items():
+        assert found == [(i, -s) for i, s in ordered(np.arange(len(vectors)), -(vectors @ vectors[own]), own, 5)]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [0.0, 0.0]),
