@@ -10,20 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.functions.columns import lookup, one_hot
 from lapsekit.operators.joins import attach
+from lapsekit.operators.ranking import with_places
 from lapsekit.session import new_table_path, write_table
 
 
 def ranked_levels(df: DataFrame, column: str, out: str = "code") -> DataFrame:
     """The distinct non-null values of ``column`` and their ranks from 0, in the order of their type."""
     levels = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    rank = F.row_number().over(Window.orderBy(column)) - 1
-    return levels.withColumn(out, rank.cast("int"))
+    return with_places(levels, [column], out).withColumn(out, F.col(out).cast("int"))
 
 
 def encode_ranks(df: DataFrame, column: str) -> DataFrame:
