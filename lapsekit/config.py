@@ -61,8 +61,10 @@ class ChurnConfig:
 
     as_of: dt.date = dt.date(2019, 7, 23)
     horizon_days: int = 90
-    # Birth-band edges; fixed years, so codes mean the same on every observation date.
-    birth_edges: tuple[int, ...] = (1900, 1959, 1984, 2001)
+    # Customers born earlier are in no band.
+    oldest_birth_year: int = 1900
+    # Ages in the year of ``as_of`` at which one birth band ends and the next begins.
+    age_edges: tuple[int, ...] = (60, 35, 18)
     # Tenure band edges in days from registration to the cutoff.
     tenure_edges: tuple[int, ...] = (-100, 365, 730, 1095)
     frequent_channels: tuple[str, ...] = field(default=FREQUENT_CHANNELS)
@@ -73,6 +75,11 @@ class ChurnConfig:
     def cutoff(self) -> dt.date:
         return self.as_of - dt.timedelta(days=self.horizon_days)
 
+    @property
+    def birth_edges(self) -> tuple[int, ...]:
+        """Right-closed birth-band edges: 1900, 1959, 1984 and 2001 in 2019."""
+        return (self.oldest_birth_year, *(self.as_of.year - age for age in self.age_edges))
+
     def shifted(self, days: int) -> "ChurnConfig":
         """The same recipe observed ``days`` later (for forward-looking scoring)."""
         return replace(self, as_of=self.as_of + dt.timedelta(days=days))

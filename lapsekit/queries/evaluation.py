@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.config import DEFAULT_CONFIG, FEATURES, KEY, LABEL, ChurnConfig
-from lapsekit.plans.features import (
-    FEATURE_MEAN_COLUMNS, FEATURE_MODE_COLUMNS, customer_table, fit_preprocessing, inactivity_label,
-)
+from lapsekit.functions.columns import date_lit
+from lapsekit.plans.features import FEATURE_MEAN_COLUMNS, FEATURE_MODE_COLUMNS, inactivity_label
 from lapsekit.plans.model import fit_logistic
+from lapsekit.plans.snapshots import SNAPSHOT, feature_snapshots, write_snapshots
 from lapsekit.queries import common
 from lapsekit.queries.modelling import SCORE_CURRENT_CUSTOMERS_SQL, score_current_customers
 from lapsekit.queries.sql_fragments import typed_cte
-from lapsekit.session import drop_table, new_table_path, write_table
+from lapsekit.session import drop_table, new_table_path
 
 CFG = DEFAULT_CONFIG
 LATER_LEDGER = "later_ledger"
@@ -48,19 +47,16 @@ def backtest(ledger: DataFrame, days: Sequence[dt.date], cfg: ChurnConfig = CFG)
     spark = ledger.sparkSession
     horizon = dt.timedelta(days=cfg.horizon_days)
     folder = new_table_path(spark, "backtest")
-    # Typed once: each day reads only these columns and skips files that start after it.
-    dated = write_table(ledger.select(KEY, "line_no", *FEATURE_MODE_COLUMNS, *FEATURE_MEAN_COLUMNS)
-                        .filter(F.col("transaction_date").isNotNull()), f"{folder}/ledger")
-    tables, sizes = {}, {}
-    for day in sorted({*days, *(day - horizon for day in days)}):
-        known = dated.filter(F.col("transaction_date") <= F.lit(day))
-        features = customer_table(known, fit_preprocessing(known, replace(cfg, as_of=day)))
-        tables[day] = write_table(features.dropna(subset=list(FEATURES)), f"{folder}/features/{day}")
-        sizes[day] = tables[day].agg(F.count("*"), F.coalesce(F.sum(LABEL), F.lit(0))).first()
+    past = [day - horizon for day in days]
+    columns = [KEY, "line_no", *FEATURE_MODE_COLUMNS, *FEATURE_MEAN_COLUMNS]
+    features = feature_snapshots(ledger.select(*columns), [*days, *past], cfg).dropna(subset=list(FEATURES))
+    features = write_snapshots(features, folder)
+    sizes = {day: (n, churners) for day, n, churners in features.groupBy(SNAPSHOT).agg(F.count("*"), F.sum(LABEL)).collect()}
+    tables = {day: features.filter(F.col(SNAPSHOT) == date_lit(day)) for day in (*days, *past)}
     rows = []
     for day in days:
-        trained_on, trained_churners = sizes[day - horizon]
-        customers, churners = sizes[day]
+        trained_on, trained_churners = sizes.get(day - horizon, (0, 0))
+        customers, churners = sizes.get(day, (0, 0))
         accuracy = auc = None
         if 0 < trained_churners < trained_on and customers:
             model = fit_logistic(tables[day - horizon])

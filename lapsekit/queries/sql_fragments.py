@@ -83,11 +83,11 @@ def tenure_band_sql(c: str, cutoff: str = "2019-04-24", edges=(-100, 365, 730, 1
         for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]))) + " END")
 
 
-def levels_cte(source: str = "imputed", cutoff: str = "2019-04-24") -> str:
+def levels_cte(source: str = "imputed", cutoff: str = "2019-04-24", edges=(1900, 1959, 1984, 2001)) -> str:
     """CTEs ``birth_levels`` and ``tenure_levels``: observed band -> rank from 0."""
     return f"""birth_levels AS (
   SELECT band, CAST(row_number() OVER (ORDER BY band) - 1 AS INTEGER) AS code
-  FROM (SELECT DISTINCT {birth_band_sql('year_of_birth')} AS band FROM {source}) WHERE band IS NOT NULL),
+  FROM (SELECT DISTINCT {birth_band_sql('year_of_birth', edges)} AS band FROM {source}) WHERE band IS NOT NULL),
 tenure_levels AS (
   SELECT band, CAST(row_number() OVER (ORDER BY band) - 1 AS INTEGER) AS code
   FROM (SELECT DISTINCT {tenure_band_sql('registration_date', cutoff)} AS band FROM {source})
@@ -106,6 +106,8 @@ def features_ctes(table: str = "bet_ledger", as_of: str = "2019-07-23",
     ``fit_table`` (default ``table``) is the ledger whose fill values and band codes are used.
     """
     fit = fit_table or table
+    year = int(as_of[:4])
+    edges = (1900, year - 60, year - 35, year - 18)
     fit_ctes = "" if fit == table else f"{typed_cte(fit, 'fit_typed')},\n"
     fills_src = "typed" if fit == table else "fit_typed"
     level_src = "imputed" if fit == table else "fit_imputed"
@@ -113,7 +115,7 @@ def features_ctes(table: str = "bet_ledger", as_of: str = "2019-07-23",
     return f"""{typed_cte(table)},
 {fit_ctes}{fills_cte(fills_src)},
 {imputed_cte()},
-{fit_imputed}{levels_cte(level_src, cutoff)},
+{fit_imputed}{levels_cte(level_src, cutoff, edges)},
 labels AS (
   SELECT customer_key, CASE WHEN date_diff('day', max(transaction_date), DATE '{as_of}') > 90
     THEN 1 ELSE 0 END AS target
@@ -148,5 +150,5 @@ features AS (
   JOIN gaps g USING (customer_key)
   JOIN totals t USING (customer_key)
   JOIN labels lb USING (customer_key)
-  LEFT JOIN birth_levels bl ON bl.band = {birth_band_sql('f.year_of_birth')}
+  LEFT JOIN birth_levels bl ON bl.band = {birth_band_sql('f.year_of_birth', edges)}
   LEFT JOIN tenure_levels tl ON tl.band = {tenure_band_sql('f.registration_date', cutoff)})"""
