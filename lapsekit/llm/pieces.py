@@ -164,29 +164,36 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
 
 
 def decoded_digests(encoded: DataFrame, model: str) -> DataFrame:
-    """Decode ``ids`` and digest both sides: ``n_tokens``, ``ids_sha256`` (decimal, joined by commas)
-    and ``decoded_sha256`` (UTF-8)."""
+    """Decode ``ids`` and digest both sides: ``n_tokens``, ``ids_sha256`` (decimal, joined by commas), ``decoded_sha256`` (UTF-8)
+    and ``spans_sha256`` (the first bytes of all pieces, then their end bytes, as little-endian 32-bit integers)."""
+    names = ["ids_sha256", "decoded_sha256", "spans_sha256"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = open_encoder(model)
         decimal = [str(i) for i in range(encoder.model.get_piece_size())]
-        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
-                ids = some["ids"].to_pylist()
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": some["doc_id"], "n_tokens": pa.array(map(len, ids), "int64"),
-                    "ids_sha256": [sha(",".join([decimal[i] for i in x])) for x in ids],
-                    "decoded_sha256": [sha(text) for text in encoder.model.decode(ids)] if ids else []})
+                # One list of all ids, cut by the documents' offsets, costs far less than a list for each from Arrow.
+                edges = np.cumsum([0, *some["ids"].value_lengths().to_pylist()])
+                flat, starts, ends = (some[c].flatten().to_numpy() for c in ("ids", "starts", "ends"))
+                ids = flat.tolist()
+                texts = list(map(decimal.__getitem__, ids))
+                parts = list(zip(edges.tolist(), edges[1:].tolist()))
+                digests = [[sha(",".join(texts[a:b]).encode()) for a, b in parts],
+                           [sha(text.encode()) for text in encoder.model.decode([ids[a:b] for a, b in parts])],
+                           [sha(np.concatenate([starts[a:b], ends[a:b]]).astype("<i4").tobytes()) for a, b in parts]]
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"], pa.array(np.diff(edges)), *map(pa.array, digests)], ["doc_id", "n_tokens", *names])
 
     kind = dict(encoded.dtypes)["doc_id"]
-    return encoded.select("doc_id", "ids").mapInArrow(
-        decode, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.select("doc_id", "ids", "starts", "ends").mapInArrow(
+        decode, f"doc_id {kind}, n_tokens long, " + ", ".join(f"{n} string" for n in names))
 
 
 def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Digests of every document's SentencePiece ids and of the text they decode to.
+    """Digests of every document's SentencePiece ids, of the text they decode to and of the bytes they stand for.
 
     ``model`` defaults to ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
     """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, run
 from lapsekit.llm.pieces import PieceEncoder, default_model
 
@@ -26,3 +28,16 @@ def test_each_stage_keeps_the_columns_and_its_decisions(spark, small, tmp_path):
 
 def test_odd_documents_pass_through(spark, odd):
     assert run(spark, odd).count() > 0
+
+
+def test_stages_leave_columns_with_any_name_alone(spark, small, tmp_path):
+    added = {"size": F.lit(777), "source_size": F.col("doc_id"), "target": F.lit("mine"), "copies": F.lit(None).cast("int"),
+             "document": F.lit(2.5), "fingerprint": F.lit("f"), "kept": F.lit(True)}
+    docs = spark.read.parquet(f"{small}/documents.parquet").withColumns(added)
+    columns = docs.columns
+    rows = {r.doc_id: r for r in docs.collect()}
+    for i, (_, stage) in enumerate(STAGES[:-1]):
+        stage(spark, docs, small).write.parquet(str(tmp_path / str(i)))
+        docs = spark.read.parquet(str(tmp_path / str(i)))
+        found = docs.collect()
+        assert docs.columns == columns and found and all(r == rows[r.doc_id] for r in found)

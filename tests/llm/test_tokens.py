@@ -104,11 +104,20 @@ def test_digests_of_ids_and_decoded_text(spark, odd, pieces):
     expected = []
     for doc_id, text in source:
         ids = pieces.model.encode(text or "")
-        expected.append((doc_id, len(ids), sha(",".join(map(str, ids))), sha(pieces.model.decode(ids))))
+        spans = np.array([s[1:] for s in pieces.spans(text or "")], "<i4").reshape(-1, 2)
+        expected.append((doc_id, len(ids), sha(",".join(map(str, ids))), sha(pieces.model.decode(ids)),
+                         hashlib.sha256(spans.T.tobytes()).hexdigest()))
     key = lambda r: (r[0] is None, r[0] or 0, *r[1:])
     assert sorted(map(tuple, got), key=key) == sorted(expected, key=key)
 
 
+def test_spans_are_those_of_the_library(pieces, spark, small):
+    for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect():
+        told = [(p.id, p.begin, p.end) for p in pieces.model.encode(r.text, return_type="proto").pieces]
+        # The library gives the bytes of an unknown character no width but for the last; the others have equal spans.
+        assert [s for s in pieces.spans(r.text) if not pieces.model.is_byte(s[0])] == [s for s in told if not pieces.model.is_byte(s[0])]
+
+
 def test_encoded_documents_carry_spans(spark):
     documents = spark.createDataFrame([(1, "ab é"), (2, None)], "doc_id int, text string")
     rows = {r.doc_id: r for r in encode_documents(documents, default_model()).collect()}
