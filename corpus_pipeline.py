@@ -7,6 +7,7 @@ Each stage takes (spark, docs, folder) and works on all documents that the stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsekit.llm.mixing import mix_to_weights, repeat_records
 from lapsekit.llm.perplexity import keep_good_documents, trusted_documents
@@ -28,7 +29,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return repeat_records(mix_to_weights(docs)).select(*docs.columns)
+    # Held as one value, so that the mix's own columns replace none of theirs.
+    held = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("document"))
+    return repeat_records(mix_to_weights(held)).select("document.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
