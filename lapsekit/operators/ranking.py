@@ -1,6 +1,6 @@
-"""The places of rows in an order, without one task that sees all rows.
+"""The places of rows in an order, and sums up to each row, without one task that sees all rows.
 
-Rows are cut into ranges of the order, sorted and numbered inside each range. The rows of all ranges before it are
+Rows are cut into ranges of the order, sorted and numbered or summed inside each range. What all ranges before it hold is
 then added to a range's numbers.
 """
 
@@ -48,6 +48,24 @@ def with_group_places(rows: DataFrame, group: str, order: Sequence[str], place:
         *[c for c in rows.columns if c not in (place, size)], place, size)
 
 
+def with_running_sums(rows: DataFrame, order: Sequence[str], sums: Sequence[str], group: str | None = None) -> DataFrame:
+    """``rows`` with ``<column>_so_far`` for each column of ``sums``: its sum over the rows up to this one in ascending ``order``.
+
+    The sums begin anew in each ``group``, if one is named. Nulls add nothing; rows must differ in ``order``.
+    """
+    held = [F.lit(0).alias("__group")] if group is None else [F.col(group).alias("__group")]
+    ranges = _sorted_ranges(rows, [*([group] if group else []), *order]).select("*", *held)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    parts = ranges.groupBy("__group", "__range").agg(*[total(c).alias(f"__{c}") for c in sums])
+    before = Window.partitionBy("__group").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("__group").alias("__of"), F.col("__range").alias("__part"),
+                         *[F.coalesce(F.sum(f"__{c}").over(before), F.lit(0)).alias(f"__{c}") for c in sums])
+    so_far = Window.partitionBy("__group", "__range").orderBy("__at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranges.select("*", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(f"__{c}_inside") for c in sums])
+    same = (F.col("__range") == F.col("__part")) & F.col("__group").eqNullSafe(F.col("__of"))
+    return summed.join(parts, same).select(*rows.columns, *[(F.col(f"__{c}") + F.col(f"__{c}_inside")).alias(f"{c}_so_far") for c in sums])
+
+
 def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``rows`` as a written table with ``__range``, ascending with the order, and ``__at``, the place in the range."""
     # The id has the task's number in its upper bits and counts the task's rows in the 33 lower ones.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from lapsekit.operators.encoding import ranked_levels
-from lapsekit.operators.ranking import with_group_places, with_places
+from lapsekit.operators.ranking import with_group_places, with_places, with_running_sums
 
 
 def rows_of(spark):
@@ -38,3 +38,18 @@ def test_ranked_levels_need_no_task_for_all_levels(spark):
     assert {r.v: r.code for r in levels.collect()} == {v: i for i, v in enumerate(sorted(map(str, range(300))))}
     plan = levels._jdf.queryExecution().toString()
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def test_running_sums_go_on_over_ranges(spark):
+    rows = [(i, "a" if i % 4 else None, float(i % 5) if i % 6 else None, i % 3) for i in range(500)]
+    frame = spark.createDataFrame(rows, "i int, g string, x double, n long").repartition(4)
+    for group in (None, "g"):
+        sums, expected = defaultdict(lambda: [0.0, 0]), {}
+        for i, g, x, n in rows:
+            held = sums[g if group else 0]
+            held[0] += x or 0
+            held[1] += n
+            expected[i] = tuple(held)
+        found = with_running_sums(frame, ["i"], ["x", "n"], group)
+        assert found.columns == ["i", "g", "x", "n", "x_so_far", "n_so_far"]
+        assert {r.i: (r.x_so_far, r.n_so_far) for r in found.collect()} == expected
