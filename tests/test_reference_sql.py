@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import duck, frame_rows
-from lapsekit.queries import cleaning, customers, evaluation, history, modelling, quality, records, retention, streams
+from lapsekit.queries import cleaning, customers, evaluation, history, modelling, quality, records, retention, streams, targeting
 
 CASES = [
     (records.agg_min, records.AGG_MIN_SQL),
@@ -83,6 +83,7 @@ CASES = [
     (evaluation.evaluate_current_scores, evaluation.EVALUATE_CURRENT_SCORES_SQL),
     (history.survival_by_channel, history.SURVIVAL_BY_CHANNEL_SQL),
     (history.feature_drift, history.FEATURE_DRIFT_SQL),
+    (targeting.retention_targets, targeting.RETENTION_TARGETS_SQL),
     (streams.stream_customer_scores, streams.STREAM_CUSTOMER_SCORES_SQL),
 ]
 
