@@ -1,4 +1,4 @@
-"""Streaming jobs over a ledger: running activity totals, current inactivity labels and current scores.
+"""Streaming jobs over a ledger: running activity totals, current inactivity labels and scores, alerts and repeats.
 
 Each job reads the ledger folder's table as a stream, runs it to the end of the
 available input (``availableNow``) with its checkpoint in the shared folder,
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.config import DEFAULT_CONFIG, KEY, LABEL
+from lapsekit.config import DEFAULT_CONFIG, EXPORT_FIELDS, KEY, LABEL, ORDER
+from lapsekit.functions.columns import date_lit
 from lapsekit.plans.features import Preprocessing, customer_aggregates, features_of, inactive_flag
 from lapsekit.plans.model import LinearModel
 from lapsekit.queries import common
@@ -21,10 +22,10 @@ from lapsekit.queries.modelling import (
 )
 from lapsekit.queries.records import INACTIVITY_LABEL_SQL
 from lapsekit.queries.sql_fragments import typed_cte
-from lapsekit.session import new_table_path
+from lapsekit.session import new_table_path, write_table
 from lapsekit.streaming.ledger_stream import (
-    ACTIVITY_COLUMNS, activity_aggregates, activity_totals_table, compact, current_state,
-    ledger_stream, start_customer_stream,
+    ACTIVITY_COLUMNS, CHANGES, activity_aggregates, activity_breaks, activity_totals_table, compact, current_state,
+    distinct_records, ledger_stream, start_customer_stream,
 )
 
 CFG = DEFAULT_CONFIG
@@ -71,6 +72,37 @@ def run_customer_scores(spark: SparkSession, source: str, output: str, checkpoin
     return current_state(spark, output, SCORE_COLUMNS)
 
 
+def run_inactivity_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
+                          file_glob: str = LEDGER_FILES) -> DataFrame:
+    """Process all available ledger files in ``source`` and return the alerts that every customer has raised so far.
+
+    Each micro-batch rewrites the alerts of the customers it has records of. The state of a customer is the set of active days,
+    which the calendar bounds, so it doesn't matter when and how often a record arrives.
+    """
+    days = [F.collect_set("transaction_date").alias("days")]
+    dated = ledger_stream(spark, source, file_glob).filter("transaction_date is not null")
+    alerts = activity_breaks(F.col("days"), CFG.horizon_days).alias("breaks")
+    query = start_customer_stream(dated, days, output, checkpoint, result=lambda changed: changed.select(KEY, alerts))
+    query.awaitTermination()
+    compact(spark, output, ["breaks"])
+    return current_state(spark, output, ["breaks"]).select(KEY, F.inline("breaks"))
+
+
+def run_repeated_records(spark: SparkSession, source: str, output: str, checkpoint: str,
+                         file_glob: str = LEDGER_FILES) -> DataFrame:
+    """Process all available ledger files in ``source`` and write the ledger without repeats to ``<output>/ledger``.
+
+    The state holds each different record with its smallest ``line_no``: a repeat may come any time later, or before the
+    first copy. Micro-batches write what has changed; the ledger keeps the smallest of what they wrote.
+    """
+    records = ledger_stream(spark, source, file_glob, with_unkeyed=True)
+    same = [c for c in records.columns if c != ORDER]
+    query = start_customer_stream(records, [F.min(ORDER).alias(ORDER)], output, checkpoint, keys=same)
+    query.awaitTermination()
+    written = spark.read.parquet(f"{output}/{CHANGES}").select(ORDER, *same)
+    return write_table(distinct_records(written), f"{output}/ledger")
+
+
 def stream_activity_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-customer activity totals over the training ledger read as a stream."""
     base = new_table_path(spark, "activity_stream")
@@ -94,6 +126,33 @@ def stream_customer_scores(spark: SparkSession, folder: str) -> DataFrame:
                                f"{common.SCORING_LEDGER}.parquet*")
 
 
+def stream_inactivity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every time a customer had no record for 90 days by the export day, and when the customer came back."""
+    base = new_table_path(spark, "alert_stream")
+    alerts = run_inactivity_alerts(spark, folder, f"{base}/customers", f"{base}/checkpoint", LEDGER_TABLE)
+    return write_table(alerts.filter(F.col("alert_date") <= date_lit(CFG.as_of)), f"{base}/alerts")
+
+
+STREAM_INACTIVITY_ALERTS_SQL = f"""WITH {typed_cte()},
+days AS (SELECT DISTINCT customer_key, transaction_date AS day FROM typed WHERE customer_key IS NOT NULL AND transaction_date IS NOT NULL),
+breaks AS (SELECT customer_key, day, lead(day) OVER (PARTITION BY customer_key ORDER BY day) AS returned_on FROM days)
+SELECT customer_key, day AS last_activity, day + 91 AS alert_date, returned_on FROM breaks
+WHERE day + 91 <= DATE '2019-07-23' AND (returned_on IS NULL OR returned_on > day + 90)"""
+
+
+def stream_repeated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed ledger with each record once, however often and in which order it was delivered."""
+    base = new_table_path(spark, "delivery_stream")
+    records = run_repeated_records(spark, folder, f"{base}/records", f"{base}/checkpoint", LEDGER_TABLE)
+    return records.select(ORDER, *EXPORT_FIELDS)
+
+
+STREAM_REPEATED_RECORDS_SQL = f"""WITH {typed_cte()}
+SELECT min(line_no) AS line_no, customer_key, registration_date, year_of_birth, gender, acquisition_channel_id, transaction_date,
+  bet_nb, bet_amount, profit_loss, deposit_nb, deposit_amount, segment FROM typed
+GROUP BY ALL"""
+
+
 STREAM_CUSTOMER_SCORES_SQL = SCORE_WITH_TRAINING_STATISTICS_SQL
 
 STREAM_INACTIVITY_LABEL_SQL = INACTIVITY_LABEL_SQL

@@ -20,13 +20,13 @@ raises the latest date and is counted exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsekit.config import KEY
+from lapsekit.config import KEY, ORDER
 from lapsekit.sources.ledger import keyed, typed_ledger
 
 BATCH = "batch_id"
@@ -35,8 +35,10 @@ SNAPSHOTS = "snapshots"
 
 
 def ledger_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed, keyed ledger records read as a stream from the Parquet files in ``folder``.
+                  max_files_per_trigger: int | None = None, with_unkeyed: bool = False) -> DataFrame:
+    """Typed ledger records read as a stream from the Parquet files in ``folder``.
+
+    Records that name no customer are left out unless ``with_unkeyed`` asks for them.
 
     Files whose names match ``file_glob``, and the files in folders that do, are picked up
     as they appear, at most ``max_files_per_trigger`` per micro-batch when given.
@@ -45,7 +47,8 @@ def ledger_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return keyed(typed_ledger(reader.parquet(path)))
+    records = typed_ledger(reader.parquet(path))
+    return records if with_unkeyed else keyed(records)
 
 
 def activity_aggregates() -> list[Column]:
@@ -62,16 +65,17 @@ def activity_aggregates() -> list[Column]:
 
 def start_customer_stream(records: DataFrame, aggregates: list[Column], output: str, checkpoint: str,
                           available_now: bool = True, processing_time: str | None = None,
-                          result: Callable[[DataFrame], DataFrame] = lambda changed: changed) -> StreamingQuery:
+                          result: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+                          keys: Sequence[str] = (KEY,)) -> StreamingQuery:
     """Start the per-customer aggregation; changed customers are written per micro-batch.
 
-    ``result`` turns the aggregates of the changed customers into the rows to write, say scores.
+    ``keys`` names other columns to group by. ``result`` turns the aggregates of the changed customers into the rows to write, say scores.
     """
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         result(changed).write.mode("overwrite").parquet(f"{output}/{CHANGES}/{BATCH}={batch_id}")
 
-    writer = (records.groupBy(KEY).agg(*aggregates).writeStream
+    writer = (records.groupBy(*keys).agg(*aggregates).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write_changes))
@@ -142,3 +146,21 @@ def activity_totals_table(spark: SparkSession, output: str) -> DataFrame:
         KEY, "records",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("bets", "stakes", "deposits", "deposited")],
         "last_transaction_date")
+
+
+def activity_breaks(days: Column, horizon_days: int) -> Column:
+    """The breaks of more than ``horizon_days`` between a customer's active ``days``, and the open one after the last.
+
+    Each has ``last_activity``, ``alert_date``, the first day on which the break is too long, and ``returned_on``. An alert is written as
+    soon as its break begins and holds once its date has come, so no timer has to fire; a record that arrives before or after
+    that date rewrites the customer's breaks.
+    """
+    days = F.array_sort(days)
+    breaks = F.transform(days, lambda day, i: F.struct(
+        day.alias("last_activity"), F.date_add(day, horizon_days + 1).alias("alert_date"), F.get(days, i + 1).alias("returned_on")))
+    return F.filter(breaks, lambda b: b.returned_on.isNull() | (b.returned_on >= b.alert_date))
+
+
+def distinct_records(written: DataFrame) -> DataFrame:
+    """Of records that agree in all but ``line_no``, the one with the smallest; null equals null."""
+    return written.groupBy(*[c for c in written.columns if c != ORDER]).agg(F.min(ORDER).alias(ORDER)).select(*written.columns)

@@ -84,6 +84,8 @@ CASES = [
     (history.survival_by_channel, history.SURVIVAL_BY_CHANNEL_SQL),
     (history.feature_drift, history.FEATURE_DRIFT_SQL),
     (targeting.retention_targets, targeting.RETENTION_TARGETS_SQL),
+    (streams.stream_inactivity_alerts, streams.STREAM_INACTIVITY_ALERTS_SQL),
+    (streams.stream_repeated_records, streams.STREAM_REPEATED_RECORDS_SQL),
     (streams.stream_customer_scores, streams.STREAM_CUSTOMER_SCORES_SQL),
 ]
 

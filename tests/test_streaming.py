@@ -13,8 +13,8 @@ from conftest import duck, frame_rows
 from lapsekit.queries.records import INACTIVITY_LABEL_SQL
 from lapsekit.queries.modelling import stored_classifier, training_statistics
 from lapsekit.queries.streams import (
-    STREAM_ACTIVITY_TOTALS_SQL, STREAM_CUSTOMER_SCORES_SQL, run_activity_totals, run_customer_scores,
-    run_inactivity_label,
+    STREAM_ACTIVITY_TOTALS_SQL, STREAM_CUSTOMER_SCORES_SQL, STREAM_INACTIVITY_ALERTS_SQL, STREAM_REPEATED_RECORDS_SQL,
+    run_activity_totals, run_customer_scores, run_inactivity_alerts, run_inactivity_label, run_repeated_records,
 )
 from lapsekit.session import new_table_path
 from lapsekit.streaming.ledger_stream import ACTIVITY_COLUMNS, activity_totals_table, current_state
@@ -107,3 +107,24 @@ def test_scores_do_not_depend_on_arrival_order(spark, small, tmp_path):
         scores = run_customer_scores(spark, str(source), f"{base}/out", f"{base}/checkpoint", *learned, "*.parquet")
     want = duck(small).execute(STREAM_CUSTOMER_SCORES_SQL).fetchdf()
     assert frame_rows(scores.toPandas()) == frame_rows(want)
+
+
+def test_alerts_and_repeats_after_a_restart_and_late_records(spark, odd, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    first, second, _ = split_ledger(spark, odd, str(source))
+    base = new_table_path(spark, "stream_test")
+    early = None
+    # The later half arrives first; the rest changes alerts and brings first copies with smaller numbers.
+    for name, part in (("bet_ledger_b", second), ("bet_ledger_a", first.unionByName(second.limit(50)))):
+        write_part(part, str(source), name)
+        alerts = run_inactivity_alerts(spark, str(source), f"{base}/alerts", f"{base}/alerts_checkpoint")
+        records = run_repeated_records(spark, str(source), f"{base}/records", f"{base}/records_checkpoint")
+        early = early or alerts.count()
+    assert early
+    con = duck(odd)
+    due = alerts.filter("alert_date <= date '2019-07-23'")
+    assert frame_rows(due.toPandas()) == frame_rows(con.execute(STREAM_INACTIVITY_ALERTS_SQL).fetchdf())
+    want = con.execute(STREAM_REPEATED_RECORDS_SQL).fetchdf()
+    assert frame_rows(records.select(*want.columns).toPandas()) == frame_rows(want)
+    assert records.count() < spark.read.parquet(f"{odd}/bet_ledger.parquet").count()
