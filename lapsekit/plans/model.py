@@ -58,10 +58,13 @@ class LinearModel:
         """The ``keep`` columns with ``prediction`` and ``probability``."""
         return df.select(*keep, *[c.alias(n) for n, c in self.score_columns().items()])
 
+    def rows(self) -> list[tuple[str, int, float]]:
+        """Name, position and weight of each parameter, the intercept last."""
+        named = zip((*self.features, INTERCEPT), (*self.weights, self.intercept))
+        return [(name, i, float(w)) for i, (name, w) in enumerate(named)]
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(f, i, float(w)) for i, (f, w) in enumerate(zip(self.features, self.weights))]
-        rows.append((INTERCEPT, len(self.features), float(self.intercept)))
-        return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
+        return spark.createDataFrame(self.rows(), COEFFICIENT_SCHEMA)
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "LinearModel":

@@ -8,6 +8,7 @@ reads a new ledger batch and a stored model and writes one score per customer.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from lapsekit.operators.sampling import flag_sample, sample_exact as draw_sample
 from lapsekit.plans.features import Preprocessing, customer_table, fit_preprocessing
 from lapsekit.plans.model import LinearModel, fit_logistic
 from lapsekit.plans.store import load_model, save_model
+from lapsekit.plans.uncertainty import redrawn_weights
 from lapsekit.queries import common
 from lapsekit.queries.ingest import LINES_TABLE, ingest_lines
 from lapsekit.queries.sql_fragments import features_ctes
@@ -64,6 +66,15 @@ def fit_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return model.to_frame(spark)
 
 
+def weight_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each weight of the classifier fitted on all customers, with the bounds that hold it in 95 % of redraws of the customers."""
+    features = _written_features(spark, folder)
+    model = fit_logistic(features)
+    bounds = np.percentile(redrawn_weights(features, model, seed=CFG.seed), [2.5, 97.5], axis=0)
+    rows = [(*row, *map(float, pair)) for row, pair in zip(model.rows(), bounds.T)]
+    return spark.createDataFrame(rows, "feature string, position int, weight double, lower double, upper double")
+
+
 def train_and_store(spark: SparkSession, folder: str) -> str:
     """Train on a seeded 70 % of the training customers; returns the folder of the stored model.
 
