@@ -90,8 +90,8 @@ def assemble_features(df: DataFrame, features: Sequence[str] = FEATURES,
     return df.select(KEY, F.array(*[F.col(c).cast("double") for c in features]).alias(out), label)
 
 
-def _softplus(z: Column) -> Column:
-    # log(1 + exp(z)) without overflow.
+def softplus(z: Column) -> Column:
+    """log(1 + exp(z)) without overflow."""
     return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
 
 
@@ -129,7 +129,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
                 *names, "t", "m", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))).alias("p"))
             signed = (F.col("t") * 2.0 - 1.0) * F.col("m")
             terms = with_p.select(
-                *names, "t", _softplus(-signed).alias("loss"), (F.col("p") - F.col("t")).alias("r"),
+                *names, "t", softplus(-signed).alias("loss"), (F.col("p") - F.col("t")).alias("r"),
                 (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w"))
             xs = [F.col(n) for n in names] + [F.lit(1.0)]
             aggs = [F.sum("loss").alias("loss")]

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from lapsekit.config import DEFAULT_CONFIG, FEATURES, KEY, LABEL, ChurnConfig
 from lapsekit.functions.columns import date_lit
-from lapsekit.plans.features import FEATURE_MEAN_COLUMNS, FEATURE_MODE_COLUMNS, inactivity_label
-from lapsekit.plans.model import fit_logistic
+from lapsekit.operators.sampling import flag_sample
+from lapsekit.plans.features import (
+    FEATURE_MEAN_COLUMNS, FEATURE_MODE_COLUMNS, customer_table, fit_preprocessing, inactivity_label,
+)
+from lapsekit.plans.forest import fit_forest, forest_scores
+from lapsekit.plans.model import fit_logistic, softplus
 from lapsekit.plans.snapshots import SNAPSHOT, feature_snapshots, write_snapshots
+from lapsekit.plans.store import save_model
 from lapsekit.queries import common
 from lapsekit.queries.modelling import SCORE_CURRENT_CUSTOMERS_SQL, score_current_customers
 from lapsekit.queries.sql_fragments import typed_cte
@@ -75,6 +80,37 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(common.keyed_typed(spark, folder), BACKTEST_DAYS)
 
 
+def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear classifier beside a random forest: both learn from 70 % of the customers and are judged on the others.
+
+    The one with the lower log loss is stored with its fill values and band codes; ``classifier`` in its folder is a forest.
+    """
+    ledger = common.keyed_typed(spark, folder)
+    prep = fit_preprocessing(ledger, CFG)
+    table = common.written(customer_table(ledger, prep), "customer_features")
+    flagged = common.written(flag_sample(table, KEY, CFG.train_fraction, CFG.seed, out="in_train").dropna(subset=list(FEATURES)),
+                             "divided_customers")
+    train, holdout = flagged.filter("in_train = 1"), flagged.filter("in_train = 0")
+    linear, forest = fit_logistic(train), fit_forest(train, CFG.seed)
+    margin = F.when(F.col(LABEL) == 1, linear.margin()).otherwise(-linear.margin())
+    given = F.when(F.col(LABEL) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    scored = {
+        # From the margin, since a probability can round to 1.
+        "linear": holdout.select(LABEL, linear.score_columns()["probability"].alias("probability"), softplus(-margin).alias("loss")),
+        "nonlinear": forest_scores(forest, holdout, keep=(LABEL,)).withColumn("loss", -F.log(given))}
+    sizes, rows = (train.count(), holdout.count()), {}
+    for name, some in scored.items():
+        some = common.written(some, "holdout_scores")
+        rows[name] = (area_under_curve(some, "probability"), some.agg(F.avg("loss")).first()[0])
+    better = min(rows, key=lambda name: (rows[name][1] or 0, name))
+    path = save_model(spark, new_table_path(spark, "churn_model"), linear if better == "linear" else None, prep, train.select(KEY))
+    if better == "nonlinear":
+        forest.write().save(f"{path}/classifier")
+    return spark.createDataFrame(
+        [(name, *sizes, *found, int(name == better)) for name, found in rows.items()],
+        "classifier string, train_customers long, customers long, auc double, log_loss double, chosen int")
+
+
 def evaluate_current_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, accuracy and area under the curve of the current scores after their 90 days.
 

@@ -7,8 +7,11 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from pyspark.ml.classification import RandomForestClassificationModel
+
 from conftest import duck
 from lapsekit.config import FEATURES, KEY, LABEL
+from lapsekit.plans.forest import fit_forest, forest_scores
 from lapsekit.plans.store import load_model
 from lapsekit.queries import common, evaluation, modelling
 from lapsekit.queries.sql_fragments import features_ctes, typed_cte
@@ -101,3 +104,31 @@ def test_export_scores(spark, request, which):
     # One linear model explains every row.
     theta = np.linalg.lstsq(x, margins, rcond=None)[0]
     assert np.allclose(x @ theta, margins)
+
+
+def test_classifiers_are_compared_on_the_same_holdout(spark, small):
+    rows = {r["classifier"]: r for r in evaluation.compare_classifiers(spark, small).collect()}
+    assert set(rows) == {"linear", "nonlinear"}
+    table = modelling._features(spark, small).toPandas()
+    split = {r[KEY]: r["in_train"] for r in modelling.holdout_split(spark, small).collect()}
+    table = table.assign(in_train=table[KEY].map(split)).dropna(subset=list(FEATURES))
+    train, holdout = table[table.in_train == 1], table[table.in_train == 0]
+    theta = numpy_fit(train[list(FEATURES)].to_numpy(float), train[LABEL].to_numpy(float))
+    margin = holdout[list(FEATURES)].to_numpy(float) @ theta[:-1] + theta[-1]
+    label = holdout[LABEL].to_numpy(float)
+    linear = rows["linear"]
+    assert linear["log_loss"] == pytest.approx(np.logaddexp(0, np.where(label == 1, -margin, margin)).mean(), rel=1e-3)
+    assert linear["auc"] == pytest.approx(pair_share(margin, label), abs=1e-3)
+    for row in rows.values():
+        assert (row["train_customers"], row["customers"]) == (len(train), len(holdout))
+        assert row["chosen"] == int(row["log_loss"] == min(r["log_loss"] for r in rows.values()))
+
+
+def test_forest_learns_a_bend_and_reads_back(spark, tmp_path):
+    # Made-up customers who churn in the middle of one feature's range.
+    rows = [(i, *[float(i % 10)] * 8, int(3 <= i % 10 < 7)) for i in range(2000)]
+    table = spark.createDataFrame(rows, ", ".join([f"{KEY} long", *[f"{f} double" for f in FEATURES], f"{LABEL} int"]))
+    forest = fit_forest(table, 1)
+    forest.write().save(str(tmp_path / "forest"))
+    scores = forest_scores(RandomForestClassificationModel.load(str(tmp_path / "forest")), table, keep=(LABEL,)).collect()
+    assert all(r["prediction"] == r[LABEL] and 0 < r["probability"] < 1 for r in scores)
