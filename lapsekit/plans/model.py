@@ -118,26 +118,25 @@ def fit_logistic(df: DataFrame, features: Sequence[str] = FEATURES, label: str =
     folder = new_table_path(spark, "fit_rows")
     train = write_table(train.dropna(), folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # The point comes as a row, not as constants: all passes share these expressions and their generated code.
+        point = ", ".join(f"b{j} double" for j in range(d))
+        # Margin, then probability, as their own projections: every sum multiplies plain columns and stays in generated code.
+        margin = sum((F.col(n) * F.col(f"b{j}") for j, n in enumerate(names)), F.col(f"b{d - 1}")).alias("m")
+        signed = (F.col("t") * 2.0 - 1.0) * F.col("m")
+        projections = [
+            [*names, "t", margin],
+            [*names, "t", "m", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))).alias("p")],
+            [*names, "t", softplus(-signed).alias("loss"), (F.col("p") - F.col("t")).alias("r"),
+             (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w")]]
+        xs = [F.col(n) for n in names] + [F.lit(1.0)]
+        aggs = [F.sum("loss").alias("loss"), F.count(F.lit(1)).alias("n"), F.sum("t").alias("positives")]
+        aggs += [F.sum(F.col("r") * xs[j]).alias(f"g{j}") for j in range(d)]
+        aggs += [F.sum(F.col("w") * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d) for k in range(j, d)]
+
         def evaluate(theta: np.ndarray, check_classes: bool = False) -> tuple[float, np.ndarray, np.ndarray]:
-            # Margin, then probability, as their own projections: every sum
-            # below multiplies plain columns and stays in generated code.
-            m = F.lit(float(theta[-1]))
-            for n, th in zip(names, theta[:-1]):
-                m = m + F.col(n) * F.lit(float(th))
-            with_margin = train.select(*names, "t", m.alias("m"))
-            with_p = with_margin.select(
-                *names, "t", "m", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))).alias("p"))
-            signed = (F.col("t") * 2.0 - 1.0) * F.col("m")
-            terms = with_p.select(
-                *names, "t", softplus(-signed).alias("loss"), (F.col("p") - F.col("t")).alias("r"),
-                (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w"))
-            xs = [F.col(n) for n in names] + [F.lit(1.0)]
-            aggs = [F.sum("loss").alias("loss")]
-            aggs += [F.sum(F.col("r") * xs[j]).alias(f"g{j}") for j in range(d)]
-            aggs += [F.sum(F.col("w") * xs[j] * xs[k]).alias(f"h{j}_{k}")
-                     for j in range(d) for k in range(j, d)]
-            if check_classes:
-                aggs += [F.count(F.lit(1)).alias("n"), F.sum("t").alias("positives")]
+            terms = train.crossJoin(F.broadcast(spark.createDataFrame([tuple(map(float, theta))], point)))
+            for columns in projections:
+                terms = terms.select(*columns)
             row = terms.agg(*aggs).first()
             if check_classes and (not row["n"] or row["positives"] in (0, row["n"])):
                 raise ValueError("training data must contain both classes")
