@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from lapsekit.llm.monotone import U, Monotone, encode, first_match
-from lapsekit.llm.storage import has_file, mapped, new_file
+from lapsekit.llm.storage import file_names, mapped_arrays, write_arrays
 from lapsekit.llm.words import read_table, text_slices
 from lapsekit.session import new_table_path, write_table
 
@@ -38,6 +38,7 @@ ORDER = 2
 PRIOR = 20.0
 STEP = 4096
 ROWS_PER_SHARD = 2_000_000
+SHARDS_OPEN = 256
 SHARD_BIT = 40
 END = b"\n"  # no word holds white space
 # Counting takes as much text at once as it can, since more repeats then fall together.
@@ -94,18 +95,18 @@ class Text:
 
 
 class Shard:
-    """One file set of a level, memory-mapped."""
+    """One file of a level, memory-mapped."""
 
     def __init__(self, folder: str, level: int, shard: int):
-        load = lambda name, kind: mapped(folder, f"{level}-{shard}.{name}", kind)
-        part = lambda prefix: Monotone(lambda name: load(f"{prefix}-{name}", "<i8" if name in ("shape", "ones") else "<u8"))
+        arrays = mapped_arrays(folder, f"{level}-{shard}")
+        part = lambda prefix: Monotone(lambda name: arrays[f"{prefix}-{name}"])
         self.level = level
         self.contexts = part("contexts")
-        self.weights = load("weights", "<u2")
+        self.weights = arrays["weights"]
         if level == 1:
-            self.counts = load("counts", "<i8")
+            self.counts = arrays["counts"]
         else:
-            self.pointers, self.keys, self.chances = part("pointers"), load("keys", "<u4"), load("chances", "<u2")
+            self.pointers, self.keys, self.chances = part("pointers"), arrays["keys"], arrays["chances"]
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The position of each successor, or -1. On level 1 the words are what is sorted."""
@@ -121,12 +122,6 @@ class Shard:
         return first_match(self.keys.__getitem__, start[each], end[each], (words >> U(32)).astype(np.uint32))
 
 
-def write_shard(folder: str, level: int, shard: int, arrays: dict[str, np.ndarray]) -> None:
-    for name, array in arrays.items():
-        with new_file(folder, f"{level}-{shard}.{name}") as out:
-            out.write(array.tobytes())
-
-
 @dataclass
 class Trie:
     """A trie in ``folder`` whose levels have 2^bits shards each."""
@@ -139,12 +134,12 @@ class Trie:
     prior: float
 
     def shard(self, level: int, shard: int) -> Shard:
-        if self.folder not in _open_shards:
-            _open_shards.clear()
-        held = _open_shards.setdefault(self.folder, {})
-        if (level, shard) not in held:
-            held[level, shard] = Shard(self.folder, level, shard)
-        return held[level, shard]
+        key = self.folder, level, shard
+        # The one used last goes to the end; the first is closed, as each holds a file handle.
+        found = _open_shards[key] = _open_shards.pop(key, None) or Shard(*key)
+        if len(_open_shards) > SHARDS_OPEN:
+            del _open_shards[next(iter(_open_shards))]
+        return found
 
     def find(self, level: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Node numbers of the successors ``words`` of ``contexts``; -1 if the trie has none."""
@@ -213,11 +208,11 @@ class Trie:
         return sums | {"n_tokens": np.bincount(document, minlength=documents), "score": total(np.log10(chance))}
 
 
-_open_shards: dict[str, dict[tuple[int, int], Shard]] = {}
+_open_shards: dict[tuple[str, int, int], Shard] = {}
 
 
-def shard_bits(rows: int) -> int:
-    return max(0, math.ceil(math.log2(max(1, rows) / ROWS_PER_SHARD)))
+def shard_bits(rows: int, rows_per_shard: int) -> int:
+    return max(0, math.ceil(math.log2(max(1, rows) / rows_per_shard)))
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -240,7 +235,7 @@ def write_words(words: DataFrame, folder: str, bits: int, prior: float) -> None:
         table = table.combine_chunks()
         hashes, counts = table["word"].to_numpy().view(U), table["n"].to_numpy()
         order = np.argsort(hashes)
-        write_shard(folder, 1, table["shard"][0].as_py(), {f"contexts-{k}": v for k, v in encode(hashes[order]).items()} | {
+        write_arrays(folder, f"1-{table['shard'][0].as_py()}", {f"contexts-{k}": v for k, v in encode(hashes[order]).items()} | {
             "counts": counts[order], "weights": code(np.log10(prior / (counts[order] + prior)))})
         return table.select(["shard"]).slice(0, 1)
 
@@ -289,7 +284,7 @@ def write_successors(grams: DataFrame, trie: Trie) -> None:
         # A context's weight is M / (its count + M).
         weight = decode(trie.read(level - 1, parents.astype(np.int64), "weights"))
         chance = counts * np.repeat(weight, sizes) / trie.prior
-        write_shard(trie.folder, level, parts[0]["shard"], {
+        write_arrays(trie.folder, f"{level}-{parts[0]['shard']}", {
             **{f"contexts-{k}": v for k, v in encode(parents).items()},
             **{f"pointers-{k}": v for k, v in encode(np.append(starts, len(contexts))).items()},
             "keys": keys, "chances": code(np.log10(np.minimum(chance, 1))),
@@ -299,30 +294,31 @@ def write_successors(grams: DataFrame, trie: Trie) -> None:
     grams.groupBy("shard").applyInArrow(write, "shard int").count()
 
 
-def build_trie(documents: DataFrame, folder: str, order: int = ORDER, prior: float = PRIOR) -> Trie:
+def build_trie(documents: DataFrame, folder: str, order: int = ORDER, prior: float = PRIOR,
+               rows_per_shard: int = ROWS_PER_SHARD) -> Trie:
     """Count the n-grams of all texts of ``documents`` and write the trie's levels into ``folder``.
 
-    Words are runs other than ASCII white space, with A-Z lower-cased; a null text is empty.
+    Words are runs other than ASCII white space, with A-Z lower-cased; a null text is empty. Repeated rows count each time, very
+    long texts are counted whole, and only ``text`` is read.
     """
     spark = documents.sparkSession
     words = write_table(count_words(documents), new_table_path(spark, "words"))
     distinct, tokens, once = words.agg(F.count("*"), F.sum("n"), F.count(F.when(F.col("n") == 1, 1))).first()
-    bits = shard_bits(distinct)
+    bits = shard_bits(distinct, rows_per_shard)
     write_words(words, folder, bits, prior)
     trie = Trie(folder, (bits,), tokens or 0, distinct, once, prior)
     # Shards without rows have files too, so that tasks need not ask which there are.
     none = np.empty(0, U)
     empty = {f"{p}-{k}": v for p in ("contexts", "pointers") for k, v in encode(none if p == "contexts" else np.zeros(1, U)).items()}
-    empty |= {k: none for k in ("keys", "chances", "weights", "counts")}
+    empty |= {k: none.astype(kind) for k, kind in (("keys", "<u4"), ("chances", "<u2"), ("weights", "<u2"), ("counts", "<i8"))}
     for level in range(1, order + 1):
         if level > 1:
-            bits = shard_bits(trie.tokens)
+            bits = shard_bits(trie.tokens, rows_per_shard)
             grams = count_successors(documents, trie, bits)
             write_successors(grams, trie)
             trie = Trie(folder, (*trie.bits, bits), *(getattr(trie, f) for f in ("tokens", "distinct", "once", "prior")))
-        for shard in range(1 << bits):
-            if not has_file(folder, f"{level}-{shard}.weights"):
-                write_shard(folder, level, shard, empty)
+        for name in {f"{level}-{shard}" for shard in range(1 << bits)} - file_names(folder):
+            write_arrays(folder, name, empty)
     return trie
 
 

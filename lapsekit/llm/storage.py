@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from contextlib import contextmanager
 
@@ -27,9 +28,10 @@ def new_file(folder: str, name: str):
     system.move(part, f"{path}/{name}")
 
 
-def has_file(folder: str, name: str) -> bool:
+def file_names(folder: str) -> set[str]:
+    """The files of a folder, from one listing."""
     system, path = _open(folder)
-    return system.get_file_info(f"{path}/{name}").is_file
+    return {f.base_name for f in system.get_file_info(pafs.FileSelector(path, allow_not_found=True)) if f.is_file}
 
 
 def mapped(folder: str, name: str, dtype) -> np.ndarray:
@@ -42,3 +44,27 @@ def mapped(folder: str, name: str, dtype) -> np.ndarray:
         return np.memmap(file, dtype, "r")
     with system.open_input_file(file) as source:
         return np.frombuffer(source.read(), dtype)
+
+
+def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write several arrays as one file: the length of a description, the description, and the arrays."""
+    kinds, at, held = {}, 0, []
+    for key, array in arrays.items():
+        raw = array.tobytes()
+        kinds[key] = (array.dtype.str, at, len(array))
+        held.append(raw + bytes(-len(raw) % 8))
+        at += len(held[-1])
+    head = json.dumps(kinds).encode()
+    head += b" " * (-len(head) % 8)
+    with new_file(folder, name) as out:
+        out.write(len(head).to_bytes(8, "little") + head)
+        for raw in held:
+            out.write(raw)
+
+
+def mapped_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
+    """The arrays of one file, as ``mapped`` reads it; they share one file handle."""
+    raw = mapped(folder, name, np.uint8)
+    start = 8 + int.from_bytes(raw[:8].tobytes(), "little")
+    kinds = json.loads(raw[8:start].tobytes())
+    return {key: raw[start + at:start + at + count * np.dtype(kind).itemsize].view(kind) for key, (kind, at, count) in kinds.items()}

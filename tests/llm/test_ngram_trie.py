@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import resource
 import zlib
 from collections import Counter
 
@@ -10,7 +12,7 @@ import numpy as np
 import pytest
 
 from lapsekit.llm.monotone import Monotone, encode
-from lapsekit.llm.ngram_trie import build_trie, document_scores, score_texts
+from lapsekit.llm.ngram_trie import SHARDS_OPEN, Text, build_trie, document_scores, score_texts
 
 
 @pytest.mark.parametrize("top", [0, 5, 1000, 2 ** 40, 2 ** 64 - 1])
@@ -86,3 +88,28 @@ def test_no_documents(spark, tmp_path):
     assert score_texts(none, trie).count() == 0
     alone = score_texts(spark.createDataFrame([(None, "a b")], "doc_id long, text string"), trie).first()
     assert alone.n_tokens == 3 and alone.n_known == 0 and math.isfinite(alone.score)
+
+
+def test_many_shards_need_few_file_handles(spark, tmp_path):
+    words = [f"w{i % 700} v{i % 300}" for i in range(4000)]
+    documents = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "doc_id int, text string")
+    trie = build_trie(documents, str(tmp_path / "trie"), prior=2.0, rows_per_shard=8)
+    assert trie.bits[1] >= 10
+    before = resource.getrlimit(resource.RLIMIT_NOFILE)
+    held = len(os.listdir("/proc/self/fd"))
+    try:
+        resource.setrlimit(resource.RLIMIT_NOFILE, (held + SHARDS_OPEN + 20, before[1]))
+        found = trie.score(Text.read(words), len(words))["score"]
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, before)
+    assert found[:50] == pytest.approx([s[3] for s in plain_scores(words, words[:50], 2, 2.0)], abs=0.01)
+
+
+def test_repeated_rows_long_texts_and_other_columns(spark, tmp_path):
+    rows = [(1, "a b", None, 5), (1, "a b", None, 5), (2, "a long text " * 40_000, 0.5, 6)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, score double, n_tokens int")
+    found = score_texts(documents, build_trie(documents, str(tmp_path / "trie"), prior=2.0)).collect()
+    expected = plain_scores([r[1] for r in rows], [r[1] for r in rows], 2, 2.0)
+    for row, (n, known, base, score) in zip(sorted(found), expected, strict=True):
+        # Each probability is held to half a step of its 16-bit code.
+        assert row[1:3] == (n, known) and row.base_score == pytest.approx(base) and row.score == pytest.approx(score, abs=0.01 + n / 8192)
