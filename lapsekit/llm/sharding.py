@@ -2,13 +2,15 @@
 
 Records are put in order of a key and cut into shards of nearly equal bytes. A
 size-weighted sample of the keys gives quantile boundaries, which part the
-records into many ranges that are worked on independently; sums over the ranges
-then tell which ranges a shard boundary falls into, and those are subdivided at
-the record where it falls.
+records into many ranges that are worked on independently; ranges that hold far more records than others are
+subdivided. Sums over the ranges then tell where each shard ends. Records with equal first keys, such as copies of a
+text, stay in one shard if they fit into one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ from lapsekit.llm.words import read_table
 from lapsekit.session import new_table_path, write_table
 
 SAMPLES_PER_RANGE = 32
+ROWS_PER_RANGE = 2_000_000
+# Times the mean number of records above which a range is subdivided.
+OVERFULL = 3
+# The lower bits of a record's key, which spread records with equal first keys.
+SPREAD_BITS = 24
 
 
 def sampled_splitters(records: DataFrame, key: str, size: str, ranges: int) -> list:
@@ -37,6 +44,20 @@ def sampled_splitters(records: DataFrame, key: str, size: str, ranges: int) -> l
     return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
 
+def even_splitters(records: DataFrame, key: str, size: str, ranges: int) -> list:
+    """Boundaries of ranges of about equal size, of which none holds far more records than the mean."""
+    splitters = sampled_splitters(records, key, size, ranges)
+    ranged = records.select(key, range_of(F.col(key), splitters).alias("__range"), F.lit(1).alias("__row"))
+    counts = dict(ranged.groupBy("__range").count().collect())
+    mean = sum(counts.values()) / max(1, len(counts))
+    overfull = [number for number, rows in counts.items() if rows > OVERFULL * mean]
+    if not overfull:
+        return splitters
+    more = sampled_splitters(ranged.filter(F.col("__range").isin(overfull)), key, "__row",
+                             math.ceil(sum(counts[number] for number in overfull) / mean))
+    return sorted({*splitters, *more})
+
+
 def range_of(key: Column, splitters: list, first: int = 0) -> Column:
     """The number of splitters at or below the key, by a balanced tree of comparisons."""
     if not splitters:
@@ -50,9 +71,9 @@ def shard_by_size(records: DataFrame, order: list[str], size: str, shards: int,
                   ranges_per_shard: int = 4) -> DataFrame:
     """``records`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in a shard).
 
-    Shards differ in bytes by no more than the largest record. Records are ordered by a hash of
-    the first column of ``order``, then by the others: equal values of the first column lie
-    together and are parted only where a shard is full. ``size`` must be positive. A null is a value
+    Shards would differ in bytes by no more than the largest record, but for what keeps equal values of the first column of ``order``
+    together: those that fit into a shard all go to the one that has their middle. Records are ordered by a hash of
+    the first column, then by the others. ``size`` must be positive. A null is a value
     like others. Records that agree in all of ``order`` are interchangeable. Existing columns
     ``shard`` and ``slot`` are replaced. An empty table gives an empty result.
     """
@@ -60,16 +81,17 @@ def shard_by_size(records: DataFrame, order: list[str], size: str, shards: int,
     records = records.drop("shard", "slot")
     # One comparable long per record: the leading 40 bits follow a hash of the first column,
     # the rest spreads the records of a value that fills more than one range.
-    spread = F.shiftleft(F.shiftrightunsigned(F.xxhash64(order[0]), 25), 24)
+    spread = F.shiftleft(F.shiftrightunsigned(F.xxhash64(order[0]), SPREAD_BITS + 1), SPREAD_BITS)
     within = F.shiftrightunsigned(F.xxhash64(*order), 40)
     records = records.withColumn("__key", spread.bitwiseOR(within))
-    splitters = sampled_splitters(records, "__key", size, shards * ranges_per_shard)
+    ranges = max(shards * ranges_per_shard, -(-records.count() // ROWS_PER_RANGE))
+    splitters = even_splitters(records, "__key", size, ranges)
     in_range = Window.partitionBy("__range").orderBy("__key", *order)
     running = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = write_table(
         records.withColumn("__range", range_of(F.col("__key"), splitters))
         .withColumn("__row", F.row_number().over(in_range))
-        .withColumn("__until", F.sum(size).over(running)).drop("__key"),
+        .withColumn("__until", F.sum(size).over(running)).withColumn("__value", F.shiftright("__key", SPREAD_BITS)).drop("__key"),
         new_table_path(spark, "shard-ranges"))
 
     # One row per range: the bytes of all ranges before it.
@@ -79,9 +101,19 @@ def shard_by_size(records: DataFrame, order: list[str], size: str, shards: int,
         starts.append((number, total))
         total += held
     bases = spark.createDataFrame(starts, "__range int, __before long")
-    middle = (F.col("__before") + F.col("__until")) * 2 - F.col(size)
-    cut = placed.join(F.broadcast(bases), "__range").withColumn(
-        "shard", F.least(F.floor(middle * shards / max(1, 2 * total)), F.lit(shards - 1)).cast("int"))
+    placed = placed.join(F.broadcast(bases), "__range")
+    end = F.col("__before") + F.col("__until")
+    shard_at = lambda middle2: F.least(F.floor(middle2 * shards / max(1, 2 * total)), F.lit(shards - 1)).cast("int")
+    cut = placed.withColumn("shard", shard_at(end * 2 - F.col(size)))
+    # Values on both sides of the end of a shard, at most one for each end.
+    edges = sorted(cut.groupBy("shard").agg(F.min(F.struct("__range", "__row", "__value")), F.max(F.struct("__range", "__row", "__value"))).collect())
+    parted = {last["__value"] for (_, _, last), (_, first, _) in zip(edges, edges[1:]) if last["__value"] == first["__value"]}
+    whole = placed.filter(F.col("__value").isin([*parted])).groupBy("__value").agg(
+        F.max(end).alias("end"), F.sum(size).alias("held")).filter(F.col("held") * shards <= total)
+    moved = whole.select("__value", shard_at(F.col("end") * 2 - F.col("held")).alias("shard")).collect()
+    if moved:
+        together = F.create_map(*[F.lit(x) for row in moved for x in row])
+        cut = cut.withColumn("shard", F.coalesce(F.try_element_at(together, F.col("__value")), "shard"))
 
     # At most one row per range and one more per shard boundary.
     parts = cut.groupBy("shard", "__range").agg(

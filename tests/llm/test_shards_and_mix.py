@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsekit.llm.mixing import document_mix, mix_to_weights, repeat_records, share_targets
-from lapsekit.llm.sharding import document_shards, shard_by_size, write_shards
+from lapsekit.llm.sharding import document_shards, even_splitters, range_of, shard_by_size, write_shards
 
 
 def test_shards_hold_equal_bytes_and_every_document(spark, small):
@@ -22,10 +23,44 @@ def test_shards_hold_equal_bytes_and_every_document(spark, small):
         held[r.shard] += r.size
         slots[r.shard].append(r.slot)
     assert set(held) == set(range(7))
-    assert max(held.values()) - min(held.values()) <= max(r.size for r in rows)
+    copies = defaultdict(set)
+    for r in rows:
+        copies[texts[r.doc_id] or ""].add(r.shard)
+    assert all(len(shards) == 1 for shards in copies.values())
+    assert max(held.values()) - min(held.values()) <= 2 * max(sum(r.size for r in rows if texts[r.doc_id] == t) for t in copies)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shard_and_slot_follow_the_order_and_keep_copies_together(spark):
+    rows = [(f"v{i * i % 97}", i, 10 + i % 50) for i in range(3000)] + [("much", i, 100) for i in range(3000, 4500)]
+    records = spark.createDataFrame(rows, "value string, id long, size long").repartition(5)
+    found = {r.id: r for r in shard_by_size(records, ["value", "id"], "size", 8).collect()}
+    bits = lambda n, by: (n & (1 << 64) - 1) >> by
+    hashed = records.select("value", "id", "size", F.xxhash64("value"), F.xxhash64("value", "id")).collect()
+    ordered = sorted((bits(a, 25), bits(b, 40), value, i, size) for value, i, size, a, b in hashed)
+    total, groups, end = sum(r[4] for r in ordered), defaultdict(list), 0
+    for _, _, value, i, size in ordered:
+        end += size
+        groups[value].append((i, end, size))
+    slots = Counter()
+    for value, held in groups.items():
+        start = held[0][1] - held[0][2]
+        fits = (held[-1][1] - start) * 8 <= total
+        for i, end, size in held:
+            shard = (start + held[-1][1] if fits else 2 * end - size) * 8 // (2 * total)
+            assert (found[i].shard, found[i].slot) == (shard, slots[shard])
+            slots[shard] += 1
+    assert len({found[i].shard for i in range(3000, 4500)}) > 1
+
+
+def test_ranges_with_far_more_records_are_subdivided(spark):
+    # Half of the bytes are one record; the other half are thousands.
+    rows = spark.range(20_000).selectExpr("id as k", "if(id < 5, 100000000, 1) as size")
+    splitters = even_splitters(rows, "k", "size", 10)
+    counts = rows.groupBy(range_of(F.col("k"), splitters).alias("r")).count().collect()
+    assert max(r["count"] for r in counts) < 9000
+
+
 def test_a_value_that_holds_most_rows_is_spread_over_shards(spark, tmp_path):
     rows = [("same" if i % 3 else f"v{i}", i, 10, "x", None) for i in range(600)] + [(None, 600, 10, None, None)] * 2
     records = spark.createDataFrame(rows, "value string, id long, size long, shard string, Slot string")
