@@ -59,11 +59,15 @@ def trailed(word: str) -> re.Match | None:
     return match if match and not gains_mark(match[1][-1]) else None
 
 
+# Capitals, accents, white space of several kinds, numbers, punctuation and a special token.
+PROBE = "It's The END,  of\tone\r\n\nnaïve word-list: Ünder é 12,5x! <|endoftext|>  (a) İT.  "
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space and case, run once per distinct word.
+    """A tokenizer that is run once per distinct word where that gives the ids of whole texts.
 
-    Such a tokenizer encodes every word by itself, so a text's ids are those of
-    its words in order. The store of known words is emptied when it is full.
+    That is so if it drops white space and case: it then encodes every word by itself, so a text's ids are those of
+    its words in order. A probe tells; others encode every text whole. The store of known words is emptied when it is full.
     """
 
     def __init__(self, path: str):
@@ -73,6 +77,11 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.by_word = True
+        self.by_word = self.encode([PROBE]) == self.encode_whole([PROBE])
+
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def learn(self, words: set[str]) -> None:
         parts = {w: trailed(w) for w in words}
@@ -80,12 +89,13 @@ class WordTokenizer:
         single = list(single)
         for i in range(0, len(single), 10_000):
             some = single[i:i + 10_000]
-            encoded = self.tokenizer.encode_batch(some, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(some, encoded))
+            self.known.update(zip(some, self.encode_whole(some)))
         self.known.update((w, self.known[m[1]] + self.known[m[2]]) for w, m in parts.items() if m)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids in binary form; null is empty."""
+        if not self.by_word:
+            return self.encode_whole([t or "" for t in texts])
         split = [ASCII_SPACE.split(lowered(t)) if t else [] for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()

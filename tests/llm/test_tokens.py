@@ -45,6 +45,12 @@ def test_letters_that_gain_a_mark_stay_with_their_punctuation(words):
     check_words(words, ["BELEDİYESİ.", "İ?! x", "\u0915\u0958.", "\ufb2a, a"])
 
 
+def test_tokenizers_that_keep_white_space_and_case_encode_whole_texts(words, spark, small):
+    other = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert words.by_word and not other.by_word
+    check_words(other, ODD + [r.text for r in spark.read.parquet(f"{small}/documents.parquet").select("text").limit(50).collect()])
+
+
 @settings(max_examples=300, deadline=None)
 @given(TEXTS)
 def test_words_encode_like_generated_texts(words, text):
