@@ -8,7 +8,7 @@ left has exact scores in the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.llm.query_files import QueryFiles, by_length, write_queries
 from lapsekit.llm.words import read_table
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 # Dimensions read before the next look at the bounds.
 STRIDE = 16
@@ -64,11 +64,10 @@ class Columns:
         return candidates, scores
 
 
-def scan(rows: DataFrame, anchors: QueryFiles, same_label: bool, k: int) -> DataFrame:
+def scan(rows: DataFrame, anchors: QueryFiles, same_label: bool, k: int, windows_of: Sequence[tuple[str, str]]) -> DataFrame:
     """The ``k`` best rows of each anchor and window: ``anchor_id``, ``number`` of the window, ``vec_id`` and ``score``.
 
-    The anchors' extra numbers are their label and, unless rows of the ``same_label`` are asked for, the least and greatest score of
-    each window. A window without numbers is none.
+    ``windows_of`` names the anchors' columns with the least and greatest score of each window; one without numbers is none.
     """
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +75,11 @@ def scan(rows: DataFrame, anchors: QueryFiles, same_label: bool, k: int) -> Data
             for length, some, vectors in by_length(batch):
                 columns, ids = Columns.of(vectors), some["vec_id"].to_numpy()
                 labels = some["label"].to_numpy()
-                for anchor_ids, extras, asked in anchors.blocks(length):
+                for _, block in anchors.blocks(length):
                     found = []
-                    for anchor_id, (label, *bounds), anchor in zip(anchor_ids, extras, asked):
+                    bounds = np.array([[block[end] for end in pair] for pair in windows_of]).T  # anchors x ends x windows
+                    for anchor_id, label, anchor, (low, high) in zip(block["ids"], block["label"], block["vectors"], bounds):
                         fits = (labels == label) == same_label
-                        low, high = np.reshape(bounds, (-1, 2)).T if bounds else np.array([[-np.inf], [np.inf]])
                         windows = np.flatnonzero(low <= high)
                         at, scores = columns.best(anchor, np.flatnonzero(fits & (ids != anchor_id)), low[windows], high[windows], k)
                         for number in windows:
@@ -119,7 +118,8 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
     rows = write_table(usable(rows), new_table_path(spark, "labelled-vectors"))
     once = write_table(usable(anchors).groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("a")).select("vec_id", "a.*"),
                        new_table_path(spark, "anchors"))
-    best = write_table(scan(rows, write_queries(once, ["label"]), True, positives).select(
+    anywhere = once.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
+    best = write_table(scan(rows, write_queries(anywhere, ["label", "low", "high"]), True, positives, [("low", "high")]).select(
         "anchor_id", (F.col("rank") - 1).alias("number"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")),
         new_table_path(spark, "positives"))
     # The window of each positive, in whole numbers.
@@ -128,8 +128,9 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
         score = F.max(F.when(F.col("number") == i, F.col("positive_score")))
         bounds += [(-F.floor(-score * least / 100)).alias(f"low{i}"), F.floor(score * most / 100).alias(f"high{i}")]
     windows = best.groupBy(F.col("anchor_id").alias("vec_id")).agg(*bounds)
-    asked = write_queries(once.join(windows, "vec_id"), ["label", *[f"{end}{i}" for i in range(positives) for end in ("low", "high")]])
-    found = scan(rows, asked, False, negatives).withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
+    ends = [(f"low{i}", f"high{i}") for i in range(positives)]
+    asked = write_queries(once.join(windows, "vec_id"), ["label", *[end for pair in ends for end in pair]])
+    found = scan(rows, asked, False, negatives, ends).withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
     return found.join(best, ["anchor_id", "number"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
@@ -139,6 +140,7 @@ def mislabelled(label: str = "label", every: int = 7, labels: int = 10) -> Colum
     return F.when(F.col("vec_id") % every == 0, (F.col(label) + 1) % labels).otherwise(F.col(label))
 
 
+@result_only
 def embedding_hard_negatives(spark: SparkSession, folder: str, every: int = 100) -> DataFrame:
     """Hard negatives among quantised embeddings for the rows whose id is divisible by ``every``, with some labels moved."""
     rows = read_table(spark, folder, "embeddings").filter(comparable("embedding")).select(

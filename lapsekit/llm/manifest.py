@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.llm.words import read_table
 from lapsekit.operators.ranking import with_group_places, with_places
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 BITS = 4
 DIGITS = ("digit2", "digit1", "digit0")
@@ -119,6 +119,7 @@ def proven_records(records: DataFrame, group: str, order: list[str], leaf: str)
     return unfolded(groups, subroots).select("item.*", "subroot", "root", "path")
 
 
+@result_only
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The proof of every document in a tree for each source, and whether it finds texts that lost their capitals.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.llm.words import read_table, word_count
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 HASH_BITS = 60
 DIGIT_BITS = 12
@@ -110,6 +110,7 @@ def repeat_records(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop("__copy")
 
 
+@result_only
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of the sources at weights 1, 2, 3 in turn."""
     documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")

@@ -32,7 +32,7 @@ from xxhash import xxh64_digest
 from lapsekit.llm.monotone import U, Monotone, encode, first_match
 from lapsekit.llm.storage import file_names, mapped_arrays, write_arrays
 from lapsekit.llm.words import read_table, text_slices
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 ORDER = 2
 PRIOR = 20.0
@@ -135,6 +135,8 @@ class Trie:
 
     def shard(self, level: int, shard: int) -> Shard:
         key = self.folder, level, shard
+        if _open_shards and next(iter(_open_shards))[0] != self.folder:
+            _open_shards.clear()
         # The one used last goes to the end; the first is closed, as each holds a file handle.
         found = _open_shards[key] = _open_shards.pop(key, None) or Shard(*key)
         if len(_open_shards) > SHARDS_OPEN:
@@ -342,6 +344,7 @@ def score_texts(documents: DataFrame, trie: Trie) -> DataFrame:
         scored, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
 
 
+@result_only
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a model of six sevenths of them; ``held_out`` marks the others."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

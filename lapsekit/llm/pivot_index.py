@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm.vectors import (
-    best_columns, bounded_sample, clean_vectors, matrix, query_blocks, ranked, runs, search,
-)
+from lapsekit.llm.query_files import write_queries
+from lapsekit.llm.vectors import best_columns, bounded_sample, clean_vectors, matrix, ranked, runs, search
 from lapsekit.llm.words import read_table
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 PIVOTS = 64
 SAMPLE_ROWS = 4096
@@ -77,51 +76,48 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     spark = vectors.sparkSession
     vectors = write_table(vectors, new_table_path(spark, "vectors"))
     norm2 = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    empty = spark.createDataFrame([], "query_id long, vec_id long, score long")
     if norm2 is None:
-        return ranked(empty, k).select("query_id", "rank", "vec_id", "score")
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     sample_ids, sample = bounded_sample(vectors, SAMPLE_ROWS)
     pivots = choose_pivots(lifted(sample, norm2), PIVOTS)
     index = pivot_index(vectors, pivots, norm2)
 
-    found = [empty]
-    for query_ids, asked in query_blocks(queries):
-        to_pivots = distances(np.column_stack([asked, np.zeros(len(asked))]), pivots)
-        reach2 = np.square(asked).sum(1) + norm2
-
-        def scan(batch, least, asked=asked, query_ids=query_ids, to_pivots=to_pivots, reach2=reach2):
-            pivot, distance = batch["pivot"].to_numpy(), batch["distance"].to_numpy()
-            ids, rows = batch["vec_id"].to_numpy(), matrix(batch["vector"])
-            annuli = []
-            for run in runs(pivot):
-                away = to_pivots[:, pivot[run.start]]
-                # A task can read files in any order, so distances may fall within a run.
-                annuli.append((np.maximum(away - distance[run].max(), distance[run].min() - away), run))
-            out = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-            for gap, run in sorted(annuli, key=lambda a: np.median(a[0])):
-                # What lies farther than the k-th best; a little slack for rounding.
-                reach = np.sqrt(np.maximum(0, reach2 - 2 * least)) * (1 + 1e-9) + 1e-6
-                near = np.flatnonzero(gap <= reach)
-                if len(near):
-                    scores = asked[near] @ rows[run].T
-                    scores[query_ids[near][:, None] == ids[run]] = -np.inf
-                    row, column, least[near] = best_columns(scores, ids[run], least[near], k)
-                    out.append((near[row], ids[run][column], scores[row, column]))
-            return tuple(map(np.concatenate, zip(*out)))
-
+    def describe(ids: np.ndarray, asked: np.ndarray) -> dict[str, np.ndarray]:
         # The k-th best within the sample is a first bound.
-        first = np.full(len(asked), -np.inf)
+        floor = np.full(len(asked), -np.inf)
         if len(sample) > k:
             products = asked @ sample.T
-            products[query_ids[:, None] == sample_ids] = -np.inf
-            first = np.partition(products, -k, axis=1)[:, -k]
-        found.append(write_table(search(index, k, query_ids, scan, first, "long"), new_table_path(spark, "products")))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.unionByName(more)
-    return ranked(rows, k).select("query_id", "rank", "vec_id", "score")
-
+            products[ids[:, None] == sample_ids] = -np.inf
+            floor = np.partition(products, -k, axis=1)[:, -k]
+        return {"floor": floor, "to_pivots": distances(np.column_stack([asked, np.zeros(len(asked))]), pivots)}
 
+    def scan(batch: pa.RecordBatch, queries: dict[str, np.ndarray], least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query_ids, asked, to_pivots = queries["ids"], queries["vectors"], queries["to_pivots"].reshape(len(least), -1)
+        reach2 = np.square(asked).sum(1) + norm2
+        pivot, distance = batch["pivot"].to_numpy(), batch["distance"].to_numpy()
+        ids, rows = batch["vec_id"].to_numpy(), matrix(batch["vector"])
+        annuli = []
+        for run in runs(pivot):
+            away = to_pivots[:, pivot[run.start]]
+            # A task can read files in any order, so distances may fall within a run.
+            annuli.append((np.maximum(away - distance[run].max(), distance[run].min() - away), run))
+        out = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for gap, run in sorted(annuli, key=lambda a: np.median(a[0])):
+            # What lies farther than the k-th best; a little slack for rounding.
+            reach = np.sqrt(np.maximum(0, reach2 - 2 * least)) * (1 + 1e-9) + 1e-6
+            near = np.flatnonzero(gap <= reach)
+            if len(near):
+                scores = asked[near] @ rows[run].T
+                scores[query_ids[near][:, None] == ids[run]] = -np.inf
+                row, column, least[near] = best_columns(scores, ids[run], least[near], k)
+                out.append((near[row], ids[run][column], scores[row, column]))
+        return tuple(map(np.concatenate, zip(*out)))
+
+    found = search(index, k, write_queries(queries, describe=describe), scan, "long")
+    return ranked(found, k).select("query_id", "rank", "vec_id", "score")
+
+
+@result_only
 def embedding_products(spark: SparkSession, folder: str, k: int = 5, every: int = 50) -> DataFrame:
     """Exact top ``k`` inner products of quantised embeddings, for the rows whose id is divisible by ``every``."""
     vectors = clean_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding").withColumn(

@@ -6,7 +6,7 @@ block, so that neither the driver nor a task holds all of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,25 +14,23 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lapsekit.llm.storage import mapped, new_file
+from lapsekit.llm.storage import mapped_arrays, write_arrays
 from lapsekit.session import new_table_path
 
 
 @dataclass(frozen=True)
 class QueryFiles:
-    """``files`` has the name, the length of the vectors and the number of queries of each block."""
+    """``files`` has the name of each block of queries and the length of its vectors."""
 
     folder: str
-    files: tuple[tuple[str, int, int], ...]
-    extras: int
+    files: tuple[tuple[str, int], ...]
 
-    def blocks(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Ids, extra numbers and vectors of the queries of a length, block by block."""
-        for name, components, count in self.files:
+    def blocks(self, length: int) -> Iterator[tuple[str, dict[str, np.ndarray]]]:
+        """Name and arrays of each block whose vectors have this length: ``ids``, ``vectors`` and, flattened, what else was written."""
+        for name, components in self.files:
             if components == length:
-                ids = mapped(self.folder, f"{name}.ids", "<i8")
-                rows = mapped(self.folder, f"{name}.rows", "<f8").reshape(count, -1)
-                yield ids, rows[:, :self.extras], rows[:, self.extras:]
+                arrays = mapped_arrays(self.folder, name)
+                yield name, arrays | {"vectors": arrays["vectors"].reshape(-1, length)}
 
 
 def by_length(batch: pa.RecordBatch, column: str = "vector") -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
@@ -43,8 +41,12 @@ def by_length(batch: pa.RecordBatch, column: str = "vector") -> Iterator[tuple[i
         yield int(length), some, some[column].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
 
 
-def write_queries(queries: DataFrame, extras: Sequence[str] = ()) -> QueryFiles:
-    """Write ``vec_id``, ``vector`` and the numeric columns ``extras`` (null becomes NaN) as blocks of at most one Arrow batch."""
+def write_queries(queries: DataFrame, columns: Sequence[str] = (),
+                  describe: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]] = lambda ids, vectors: {}) -> QueryFiles:
+    """Write ``vec_id`` and ``vector`` as blocks of at most one Arrow batch.
+
+    ``columns`` names numeric columns to go with them (null becomes NaN); ``describe`` adds arrays with a row for each query.
+    """
     folder = new_table_path(queries.sparkSession, "vector-queries")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,14 +54,12 @@ def write_queries(queries: DataFrame, extras: Sequence[str] = ()) -> QueryFiles:
             written = []
             for length, some, vectors in by_length(batch):
                 name = f"{TaskContext.get().partitionId()}-{number}-{length}"
-                more = [some[c].cast("float64").to_numpy(zero_copy_only=False) for c in extras]
-                for kind, data in (("ids", some["vec_id"].to_numpy().astype("<i8")),
-                                   ("rows", np.column_stack([*more, vectors]).astype("<f8"))):
-                    with new_file(folder, f"{name}.{kind}") as out:
-                        out.write(data.tobytes())
-                written.append({"name": name, "length": length, "count": some.num_rows})
+                ids = some["vec_id"].to_numpy()
+                more = {c: some[c].cast("float64").to_numpy(zero_copy_only=False) for c in columns}
+                write_arrays(folder, name, {"ids": ids, "vectors": vectors, **more, **describe(ids, vectors)})
+                written.append({"name": name, "length": length})
             if written:
                 yield pa.RecordBatch.from_pylist(written)
 
-    rows = queries.select("vec_id", "vector", *extras).mapInArrow(write, "name string, length long, count long").collect()
-    return QueryFiles(folder, tuple(sorted(map(tuple, rows))), len(extras))
+    rows = queries.select("vec_id", "vector", *columns).mapInArrow(write, "name string, length long").collect()
+    return QueryFiles(folder, tuple(sorted(map(tuple, rows))))

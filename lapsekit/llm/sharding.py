@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.llm.words import read_table
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 SAMPLES_PER_RANGE = 32
 ROWS_PER_RANGE = 2_000_000
@@ -133,6 +133,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.write.partitionBy("shard").parquet(path)
 
 
+@result_only
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """Every document's shard, by equal bytes (text and 16 bytes of header); copies lie together.
 

@@ -20,7 +20,7 @@ from xxhash import xxh64_digest
 
 from lapsekit.llm.components import connected_components
 from lapsekit.llm.words import lower_words, read_table, text_slices
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 BITS = 64
 ADDED_AT_ONCE = 1 << 16
@@ -85,7 +85,7 @@ def linked_fingerprints(distinct: DataFrame, most_bits: int = 3) -> DataFrame:
 
 
 def near_copies(documents: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``fingerprint`` and ``component_id`` of every document, and ``root``, a fingerprint that names its component too.
 
     Documents are linked if their fingerprints differ in at most ``most_bits`` bits; the
     component is named by the smallest doc_id reachable over links. Copies share
@@ -101,24 +101,29 @@ def near_copies(documents: DataFrame, shingle: int = 3, most_bits: int = 3) -> D
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     # Written first, so that a fingerprint with very many copies can be split in the join.
-    named = write_table(rooted.join(named, "root").select("fingerprint", "component_id"),
+    named = write_table(rooted.join(named, "root").select("fingerprint", "component_id", "root"),
                         new_table_path(spark, "components"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def drop_near_copies(documents: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """``documents`` with one of each component: the smallest doc_id, and one of its rows if it is repeated.
+    """``documents`` with one of each component: a row with the smallest doc_id.
 
-    Documents without doc_id stay.
+    Different texts under one doc_id are judged each by itself. Documents without doc_id stay.
     """
     found = write_table(near_copies(documents, shingle, most_bits), new_table_path(documents.sparkSession, "near-copies"))
-    kept = documents.join(found.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
     repeated = found.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).select(*documents.columns)
+    copies = found.filter("doc_id <> component_id").select("doc_id")
+    once = documents.join(copies, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    # Rows that share a doc_id are told apart by their fingerprints.
+    shared = documents.join(repeated, "doc_id", "left_semi").withColumn("__text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    prints = fingerprints(shared.select(F.col("__text").alias("doc_id"), "text"), shingle).distinct().toDF("__text", "__print")
+    first = found.filter("doc_id = component_id").select("doc_id", F.col("fingerprint").alias("__print"), F.col("root").alias("__root")).distinct()
+    again = shared.join(prints, "__text").join(first, ["doc_id", "__print"]).dropDuplicates(["doc_id", "__root"])
+    return once.select(*documents.columns).unionByName(again.select(*documents.columns))
 
 
+@result_only
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies among all documents; fingerprints as 16 hexadecimal digits."""
     return near_copies(read_table(spark, folder, "documents")).select(

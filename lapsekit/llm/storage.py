@@ -47,11 +47,11 @@ def mapped(folder: str, name: str, dtype) -> np.ndarray:
 
 
 def write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write several arrays as one file: the length of a description, the description, and the arrays."""
+    """Write several arrays, flattened, as one file: the length of a description, the description, and the arrays."""
     kinds, at, held = {}, 0, []
     for key, array in arrays.items():
         raw = array.tobytes()
-        kinds[key] = (array.dtype.str, at, len(array))
+        kinds[key] = (array.dtype.str, at, array.size)
         held.append(raw + bytes(-len(raw) % 8))
         at += len(held[-1])
     head = json.dumps(kinds).encode()

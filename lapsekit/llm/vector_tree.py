@@ -9,7 +9,7 @@ against all rows, finds the wanted share of its true neighbours. A query whose l
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm.pivot_index import choose_pivots, distances
-from lapsekit.llm.vectors import (
-    best_columns, bounded_sample, clean_vectors, matrix, query_blocks, ranked, runs, search,
-)
+from lapsekit.llm.query_files import QueryFiles, write_queries
+from lapsekit.llm.vectors import best_columns, bounded_sample, clean_vectors, matrix, ranked, runs, search
 from lapsekit.llm.words import read_table
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 SAMPLE_ROWS = 16_384
 LEAF_ROWS = 64
@@ -105,15 +104,28 @@ def tree_index(vectors: DataFrame, root: Node) -> DataFrame:
                        new_table_path(vectors.sparkSession, "tree-index"))
 
 
-def _visit(index: DataFrame, k: int, query_ids: np.ndarray, asked: np.ndarray, visits: np.ndarray | None) -> DataFrame:
-    """The ``k`` nearest rows in the visited leaves (queries x leaves; None: all); score is the negative distance."""
-    norms = np.square(asked).sum(1)
+def visited_leaves(root: Node, sizes: np.ndarray, visits: int, rows: int) -> Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]:
+    """What a search needs of its queries: the leaves that each visits, as bits, and no bound to begin with."""
 
-    def scan(batch, least):
+    def describe(ids: np.ndarray, asked: np.ndarray) -> dict[str, np.ndarray]:
+        leaves = np.zeros((len(asked), len(sizes)), bool)
+        for i, vector in enumerate(asked):
+            leaves[i, leaf_order(root, vector, visits, sizes, rows)] = True
+        return {"leaves": np.packbits(leaves, axis=1), "floor": np.full(len(asked), -np.inf)}
+
+    return describe
+
+
+def visit(index: DataFrame, k: int, queries: QueryFiles) -> DataFrame:
+    """The ``k`` nearest rows in the visited leaves of each query; score is the negative distance."""
+
+    def scan(batch: pa.RecordBatch, queries: dict[str, np.ndarray], least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query_ids, asked = queries["ids"], queries["vectors"]
+        visits, norms = np.unpackbits(queries["leaves"].reshape(len(least), -1), axis=1), np.square(asked).sum(1)
         leaf, ids, rows = batch["leaf"].to_numpy(), batch["vec_id"].to_numpy(), matrix(batch["vector"])
         out = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for run in runs(leaf) if visits is not None else runs(np.zeros(len(leaf))):
-            near = np.flatnonzero(visits[:, leaf[run.start]]) if visits is not None else np.arange(len(asked))
+        for run in runs(leaf):
+            near = np.flatnonzero(visits[:, leaf[run.start]])
             if not len(near):
                 continue
             squares = np.square(rows[run]).sum(1)
@@ -130,13 +142,15 @@ def _visit(index: DataFrame, k: int, query_ids: np.ndarray, asked: np.ndarray, v
             out.append((near[row], ids[run][column], exact[row, column]))
         return tuple(map(np.concatenate, zip(*out)))
 
-    return search(index, k, query_ids, scan, np.full(len(asked), -np.inf), "double")
+    return search(index, k, queries, scan, "double")
 
 
-def calibrated_visits(index: DataFrame, root: Node, sizes: np.ndarray, k: int, query_ids: np.ndarray, asked: np.ndarray,
-                      recall: float) -> int:
-    """The fewest leaf visits with which these queries find ``recall`` of their true neighbours."""
-    true = ranked(_visit(index, k, query_ids, asked, None), k).select("query_id", "vec_id")
+def calibrated_visits(index: DataFrame, root: Node, sizes: np.ndarray, k: int, queries: DataFrame, recall: float) -> int:
+    """The fewest leaf visits with which some of the queries find ``recall`` of their true neighbours."""
+    query_ids, asked = bounded_sample(queries, CALIBRATION_QUERIES)
+    trial = queries.filter(F.col("vec_id").isin(query_ids.tolist()))
+    everywhere = write_queries(trial, describe=visited_leaves(root, sizes, len(sizes), 0))
+    true = ranked(visit(index, k, everywhere), k).select("query_id", "vec_id")
     pairs = np.array(true.join(index.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").collect())
     if not len(pairs):
         return len(sizes)
@@ -154,28 +168,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
     """
     spark = vectors.sparkSession
     vectors = write_table(vectors, new_table_path(spark, "vectors"))
-    rows = spark.createDataFrame([], "query_id long, vec_id long, score double")
     _, sample = bounded_sample(vectors, SAMPLE_ROWS)
-    if len(sample):
-        root, leaves = fit_tree(sample)
-        index = tree_index(vectors, root)
-        sizes = np.zeros(leaves, np.int64)
-        for leaf, held in index.groupBy("leaf").count().collect():
-            sizes[leaf] = held
-        visits = leaves
-        if len(sample) > LEAF_ROWS:
-            trial_ids, trial = bounded_sample(queries, CALIBRATION_QUERIES)
-            if len(trial):
-                visits = calibrated_visits(index, root, sizes, k, trial_ids, trial, recall)
-        for query_ids, asked in query_blocks(queries):
-            visited = np.zeros((len(asked), leaves), bool)
-            for i, vector in enumerate(asked):
-                # One row more, as the query itself may be among them.
-                visited[i, leaf_order(root, vector, visits, sizes, k + 1)] = True
-            rows = rows.unionByName(write_table(_visit(index, k, query_ids, asked, visited), new_table_path(spark, "neighbours")))
-    return ranked(rows, k).select("query_id", "rank", "vec_id", (-F.col("score")).alias("score"))
-
-
+    if not len(sample):
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    root, leaves = fit_tree(sample)
+    index = tree_index(vectors, root)
+    sizes = np.zeros(leaves, np.int64)
+    for leaf, held in index.groupBy("leaf").count().collect():
+        sizes[leaf] = held
+    visits = calibrated_visits(index, root, sizes, k, queries, recall) if len(sample) > LEAF_ROWS else leaves
+    # One row more, as the query itself may be among them.
+    asked = write_queries(queries, describe=visited_leaves(root, sizes, visits, k + 1))
+    return ranked(visit(index, k, asked), k).select("query_id", "rank", "vec_id", (-F.col("score")).alias("score"))
+
+
+@result_only
 def embedding_neighbours(spark: SparkSession, folder: str, k: int = 10, every: int = 100) -> DataFrame:
     """About the ``k`` nearest embeddings of the rows whose id is divisible by ``every``."""
     vectors = clean_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", zero=False)

@@ -1,8 +1,8 @@
 """What the vector indexes share: clean vectors, bounded samples, and searches by blocks of queries.
 
 An index is a table of all vectors in an order that keeps similar ones together. A
-search sends a block of queries of bounded size to every task; each task goes through its part
-of the index, skips runs that can't matter, and returns the best it has found for each query.
+search goes through it once: each task reads the queries block by block from the shared folder, skips runs of its part of the
+index that can't matter, and returns the best it has found for each query.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.session import new_table_path, write_table
+from lapsekit.llm.query_files import QueryFiles
 
-QUERIES_AT_ONCE = 16_384
 RUN_ROWS = 1024
+# Blocks of queries whose bounds a task carries from one batch to the next; the others start again from their floors.
+FLOORS_KEPT = 256
 
 
 def clean_vectors(table: DataFrame, id_column: str, vector: str, zero: bool = True) -> DataFrame:
@@ -49,16 +50,6 @@ def bounded_sample(vectors: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarra
     return found["vec_id"].to_numpy(), matrix(found["vector"].combine_chunks())
 
 
-def query_blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The queries in blocks of about ``QUERIES_AT_ONCE``, dealt by a hash of the id."""
-    queries = write_table(queries, new_table_path(queries.sparkSession, "vector-queries"))
-    blocks = -(-queries.count() // QUERIES_AT_ONCE)
-    for block in range(blocks):
-        some = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        if some.num_rows:
-            yield some["vec_id"].to_numpy(), matrix(some["vector"].combine_chunks())
-
-
 def runs(*keys: np.ndarray) -> Iterator[slice]:
     """Stretches of at most ``RUN_ROWS`` rows in which all keys stay the same."""
     n = len(keys[0])
@@ -85,27 +76,28 @@ def first_of_each(group: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int)
     return order[np.arange(len(order)) - np.searchsorted(sorted_group, sorted_group) < k]
 
 
-def search(index: DataFrame, k: int, query_ids: np.ndarray,
-           scan: Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
-           floor: np.ndarray, kind: str) -> DataFrame:
+def search(index: DataFrame, k: int, queries: QueryFiles,
+           scan: Callable[[pa.RecordBatch, dict[str, np.ndarray], np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
+           kind: str) -> DataFrame:
     """The ``k`` best rows of the index for each query: ``query_id``, ``vec_id``, ``score``.
 
-    ``scan`` gets a batch and the scores below which nothing matters, which it raises in
-    place; it returns query number, vec_id and score of what it finds.
+    ``scan`` gets a batch, a block of queries and the scores below which nothing matters to them, which it raises in
+    place; it returns query number, vec_id and score of what it finds. The first of these scores are the queries' ``floor``.
     """
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = floor.copy()
-        best = None
+        floors: dict[str, np.ndarray] = {}
         for batch in batches:
-            found = scan(batch, least)
-            best = found if best is None else tuple(map(np.concatenate, zip(best, found)))
-            keep = first_of_each(best[0], best[2], best[1], k)
-            best = tuple(x[keep] for x in best)
-        if best is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(query_ids[best[0]], "int64"), pa.array(best[1], "int64"), pa.array(best[2]).cast(
-                    "int64" if kind == "long" else "float64")], ["query_id", "vec_id", "score"])
+            length = len(batch["vector"][0]) if batch.num_rows else 0
+            for name, block in queries.blocks(length):
+                least = floors[name] if name in floors else block["floor"].copy()
+                if len(floors) < FLOORS_KEPT:
+                    floors[name] = least
+                number, ids, scores = scan(batch, block, least)
+                keep = first_of_each(number, scores, ids, k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block["ids"][number[keep]], "int64"), pa.array(ids[keep], "int64"), pa.array(scores[keep]).cast(
+                        "int64" if kind == "long" else "float64")], ["query_id", "vec_id", "score"])
 
     return index.mapInArrow(part, f"query_id long, vec_id long, score {kind}")
 

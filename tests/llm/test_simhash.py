@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -9,6 +10,7 @@ import xxhash
 
 from lapsekit.llm.components import connected_components
 from lapsekit.llm.simhash import document_near_copies, drop_near_copies, linked_fingerprints, near_copies
+from lapsekit.session import shared_dir
 
 
 def plain_simhash(text):
@@ -81,3 +83,21 @@ def test_odd_documents(spark):
     assert left.columns == documents.columns
     assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 3, 4]
     assert near_copies(documents.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    a, b = "one two three four five six", "quite another text of some more words"
+    rows = [(1, a), (1, b), (1, a), (2, b), (3, "something else once more here"), (3, a)]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [(1, a), (1, b), (3, "something else once more here")]
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark, small):
+    def files():
+        top = os.path.join(shared_dir(spark).removeprefix("file:"), "lapsekit")
+        return {os.path.join(d, f) for d, _, names in os.walk(top) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    table = document_near_copies(spark, small)
+    made = files() - before
+    assert made and {f.removeprefix("file://") for f in table.inputFiles()} == made and table.count()
