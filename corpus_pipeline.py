@@ -14,7 +14,7 @@ from lapsekit.llm.perplexity import keep_good_documents, trusted_documents
 from lapsekit.llm.pieces import default_model, encode_documents
 from lapsekit.llm.simhash import drop_near_copies
 from lapsekit.llm.words import read_table
-from lapsekit.session import new_table_path, write_table
+from lapsekit.session import new_table_path, result_only, write_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +47,11 @@ STAGES = [
 ]
 
 
+@result_only
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``documents``; each result is written and read again."""
     docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
+    *before, (_, last) = STAGES
+    for _, stage in before:
         docs = write_table(stage(spark, docs, folder), new_table_path(spark, "corpus"))
-    return docs
+    return last(spark, docs, folder)
