@@ -114,7 +114,10 @@ def drop_near_copies(documents: DataFrame, shingle: int = 3, most_bits: int = 3)
     found = write_table(near_copies(documents, shingle, most_bits), new_table_path(documents.sparkSession, "near-copies"))
     repeated = found.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
     copies = found.filter("doc_id <> component_id").select("doc_id")
-    once = documents.join(copies, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    once = documents.join(copies, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return once.select(*documents.columns)
+    once = once.join(repeated, "doc_id", "left_anti")
     # Rows that share a doc_id are told apart by their fingerprints.
     shared = documents.join(repeated, "doc_id", "left_semi").withColumn("__text", F.xxhash64(F.coalesce("text", F.lit(""))))
     prints = fingerprints(shared.select(F.col("__text").alias("doc_id"), "text"), shingle).distinct().toDF("__text", "__print")
