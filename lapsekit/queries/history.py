@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsekit.config import DEFAULT_CONFIG, FEATURES, KEY
 from lapsekit.functions.columns import packed_ledger_order
 from lapsekit.operators.ranking import with_running_sums
-from lapsekit.plans.features import customer_table, fit_preprocessing, inactive_flag
+from lapsekit.plans.features import customer_table, inactive_flag
 from lapsekit.plans.snapshots import feature_snapshots, write_snapshots
 from lapsekit.queries import common
 from lapsekit.queries.modelling import training_statistics
