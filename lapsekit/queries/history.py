@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.config import DEFAULT_CONFIG, FEATURES, KEY
 from lapsekit.functions.columns import packed_ledger_order
+from lapsekit.operators.intervals import daily_values, value_intervals, values_on_record
 from lapsekit.operators.ranking import with_running_sums
 from lapsekit.plans.features import customer_table, inactive_flag
 from lapsekit.plans.snapshots import feature_snapshots, write_snapshots
@@ -18,6 +19,7 @@ from lapsekit.queries.sql_fragments import features_ctes, typed_cte
 from lapsekit.session import new_table_path
 
 CFG = DEFAULT_CONFIG
+ATTRIBUTES = ("year_of_birth", "gender", "acquisition_channel_id")
 
 
 def month_ends(first: dt.date, months: int) -> list[dt.date]:
@@ -117,3 +119,51 @@ gaps AS (SELECT feature, max(CASE WHEN sizes.a > 0 AND sizes.b > 0 THEN abs(step
   FROM steps JOIN sizes USING (feature) GROUP BY 1)
 SELECT feature, CAST(position AS INTEGER) AS position, a AS training_customers, b AS scoring_customers, distance
 FROM sizes LEFT JOIN gaps USING (feature)"""
+
+
+def attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when, and until when, each birth year, gender and channel of a customer was on record.
+
+    Of several values on one day the last in the ledger counts. Records without a date say nothing about when, and are left out.
+    """
+    days = daily_values(common.typed(spark, folder), KEY, "transaction_date", "line_no", ATTRIBUTES)
+    return value_intervals(days, KEY, "transaction_date", ATTRIBUTES)
+
+
+_STATED_SQL = " UNION ALL ".join(
+    f"SELECT customer_key, transaction_date AS day, line_no, '{a}' AS attribute, {a} AS value FROM typed" for a in ATTRIBUTES)
+ATTRIBUTE_HISTORY_SQL = f"""WITH {typed_cte()},
+stated AS ({_STATED_SQL}),
+days AS (SELECT customer_key, attribute, day, arg_max(value, line_no) AS value FROM stated
+  WHERE customer_key IS NOT NULL AND day IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+changes AS (SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY customer_key, attribute ORDER BY day) AS changed FROM days),
+runs AS (SELECT *, count(*) FILTER (changed) OVER (PARTITION BY customer_key, attribute ORDER BY day) AS run FROM changes),
+spans AS (SELECT customer_key, attribute, run, value, min(day) AS valid_from, max(day) AS last_seen FROM runs GROUP BY ALL)
+SELECT customer_key, attribute, value, valid_from,
+  lead(valid_from) OVER (PARTITION BY customer_key, attribute ORDER BY run) - 1 AS valid_to, last_seen FROM spans"""
+
+
+def monthly_activity_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers, stakes and deposits of each month, credited to the channel that a customer was on record with that day.
+
+    Later corrections of a channel don't change past months. Days before a customer's first known channel have none.
+    """
+    amounts = [F.sum(c).alias(c) for c in ("bet_amount", "deposit_amount")]
+    channel = ["acquisition_channel_id"]
+    days = daily_values(common.typed(spark, folder), KEY, "transaction_date", "line_no", channel, amounts)
+    held = values_on_record(days, KEY, "transaction_date", channel)
+    # Once per customer first, so that counting them needs no set of customers.
+    month = F.trunc("transaction_date", "month").alias("month")
+    customers = held.groupBy(KEY, month, F.col(*channel).alias("channel")).agg(*[F.sum(a).alias(a) for a in ("bet_amount", "deposit_amount")])
+    return customers.groupBy("month", "channel").agg(
+        F.count("*").alias("customers"), *[F.coalesce(F.sum(a), F.lit(0.0)).alias(a) for a in ("bet_amount", "deposit_amount")])
+
+
+MONTHLY_ACTIVITY_BY_CHANNEL_SQL = f"""WITH {typed_cte()},
+dated AS (SELECT * FROM typed WHERE customer_key IS NOT NULL AND transaction_date IS NOT NULL),
+credited AS (SELECT *, last_value(acquisition_channel_id IGNORE NULLS) OVER (PARTITION BY customer_key
+    ORDER BY transaction_date, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS latest FROM dated),
+days AS (SELECT customer_key, transaction_date, arg_max(latest, line_no) AS channel FROM credited GROUP BY ALL)
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, channel, count(DISTINCT customer_key) AS customers,
+  coalesce(sum(bet_amount), 0) AS bet_amount, coalesce(sum(deposit_amount), 0) AS deposit_amount
+FROM dated JOIN days USING (customer_key, transaction_date) GROUP BY ALL"""

@@ -83,6 +83,8 @@ CASES = [
     (evaluation.evaluate_current_scores, evaluation.EVALUATE_CURRENT_SCORES_SQL),
     (history.survival_by_channel, history.SURVIVAL_BY_CHANNEL_SQL),
     (history.feature_drift, history.FEATURE_DRIFT_SQL),
+    (history.attribute_history, history.ATTRIBUTE_HISTORY_SQL),
+    (history.monthly_activity_by_channel, history.MONTHLY_ACTIVITY_BY_CHANNEL_SQL),
     (targeting.retention_targets, targeting.RETENTION_TARGETS_SQL),
     (streams.stream_inactivity_alerts, streams.STREAM_INACTIVITY_ALERTS_SQL),
     (streams.stream_repeated_records, streams.STREAM_REPEATED_RECORDS_SQL),
