@@ -80,7 +80,8 @@ def linked_fingerprints(distinct: DataFrame, most_bits: int = 3) -> DataFrame:
         near = (F.bit_count(F.shiftrightunsigned(differs, BITS - chain * width)) < chain) & near
     a, b = (F.element_at(F.array(*[_rotated(F.col(c), BITS - i * width) for i in range(segments)]), F.col("start") + 1)
             for c in ("ring", "other"))
-    return (kept.join(asked, ["start", "head"]).filter((F.col("ring") != F.col("other")) & near)
+    # Each fingerprint stands many times on both sides, which an estimate by the table's size doesn't tell: never broadcast them.
+    return (kept.join(asked.hint("merge"), ["start", "head"]).filter((F.col("ring") != F.col("other")) & near)
             .select(a.alias("a"), b.alias("b")).filter("a < b").distinct())
 
 

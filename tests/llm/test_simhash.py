@@ -60,6 +60,12 @@ def test_all_pairs_within_the_distance_are_found(spark):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_no_machine_holds_all_turned_fingerprints(spark):
+    pairs = linked_fingerprints(spark.range(1000).toDF("fingerprint"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(3)
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
