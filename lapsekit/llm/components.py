@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from lapsekit.session import new_table_path, write_table
 
 
+def flatter(parent: DataFrame) -> DataFrame:
+    """One round: a forest (``node``, ``root``) with the same components and shorter paths.
+
+    Both sides of its joins grow with the graph, so neither is broadcast.
+    """
+    both = parent.union(parent.select("root", "node"))
+    least = both.groupBy("node").agg(F.min("root").alias("least"))
+    large = (both.join(least.hint("merge"), "node").filter("root > node")
+             .select(F.col("root").alias("node"), F.least("node", "least").alias("root")).distinct())
+    least = large.groupBy("node").agg(F.min("root").alias("least"))
+    return (large.join(least.hint("merge"), "node").filter("root <> least").select(F.col("root").alias("node"), "least")
+            .union(least).distinct().withColumnRenamed("least", "root"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the least node it can reach) for every node of ``edges`` (``a``, ``b``).
 
@@ -21,14 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     parent = write_table(parent, new_table_path(spark, "stars"))
     state = None
     while True:
-        both = parent.union(parent.select("root", "node"))
-        least = both.groupBy("node").agg(F.min("root").alias("least"))
-        large = (both.join(least, "node").filter("root > node")
-                 .select(F.col("root").alias("node"), F.least("node", "least").alias("root")).distinct())
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = (large.join(least, "node").filter("root <> least").select(F.col("root").alias("node"), "least")
-                 .union(least).distinct().withColumnRenamed("least", "root"))
-        parent = write_table(small, new_table_path(spark, "stars"))
+        parent = write_table(flatter(parent), new_table_path(spark, "stars"))
         previous, state = state, parent.agg(
             F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if state == previous:

@@ -8,7 +8,7 @@ import re
 
 import xxhash
 
-from lapsekit.llm.components import connected_components
+from lapsekit.llm.components import connected_components, flatter
 from lapsekit.llm.simhash import document_near_copies, drop_near_copies, linked_fingerprints, near_copies
 from lapsekit.session import shared_dir
 
@@ -77,6 +77,11 @@ def test_components_of_chains_stars_and_loops(spark):
     assert len(got) == len(expected) and {r.node: r.root for r in got} == expected
 
 
+def test_no_machine_holds_the_whole_graph(spark):
+    forest = flatter(spark.range(1, 1000).selectExpr("id as node", "id - 1 as root"))
+    assert "Broadcast" not in forest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_documents(spark):
     long = "w " * 200_000
     rows = [(5, None, 1), (3, "", 1), (9, " \n", 1), (4, "one", 2), (8, "ONE", 2), (1, long, 3), (1, long, 3), (2, long + "w", 3),
