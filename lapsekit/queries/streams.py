@@ -25,13 +25,15 @@ from lapsekit.queries.sql_fragments import typed_cte
 from lapsekit.session import new_table_path, write_table
 from lapsekit.streaming.ledger_stream import (
     ACTIVITY_COLUMNS, CHANGES, activity_aggregates, activity_breaks, activity_totals_table, compact, current_state,
-    distinct_records, ledger_stream, start_customer_stream,
+    distinct_records, ledger_stream, start_customer_stream, state_on_disk,
 )
 
 CFG = DEFAULT_CONFIG
 SCORE_COLUMNS = ["prediction", "probability"]
 # Files that land one after the other, and the one table of a ledger folder (a file or a folder of part files).
 LEDGER_FILES = "bet_ledger*.parquet"
+# As much of the ledger's files as one micro-batch compares record by record.
+PORTION_BYTES = 1 << 30
 LEDGER_TABLE = f"{common.TRAINING_LEDGER}.parquet*"
 
 
@@ -94,10 +96,14 @@ def run_repeated_records(spark: SparkSession, source: str, output: str, checkpoi
 
     The state holds each different record with its smallest ``line_no``: a repeat may come any time later, or before the
     first copy. Micro-batches write what has changed; the ledger keeps the smallest of what they wrote.
+
+    Nearly every record is its own group. So the records are dealt out before they are grouped, else a task would hold
+    all that it reads; and the state lies on disk.
     """
-    records = ledger_stream(spark, source, file_glob, with_unkeyed=True)
+    records = ledger_stream(spark, source, file_glob, with_unkeyed=True, max_bytes_per_trigger=PORTION_BYTES)
     same = [c for c in records.columns if c != ORDER]
-    query = start_customer_stream(records, [F.min(ORDER).alias(ORDER)], output, checkpoint, keys=same)
+    with state_on_disk(spark):
+        query = start_customer_stream(records.repartition(*same), [F.min(ORDER).alias(ORDER)], output, checkpoint, keys=same)
     query.awaitTermination()
     written = spark.read.parquet(f"{output}/{CHANGES}").select(ORDER, *same)
     return write_table(distinct_records(written), f"{output}/ledger")

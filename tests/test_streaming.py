@@ -17,7 +17,7 @@ from lapsekit.queries.streams import (
     run_activity_totals, run_customer_scores, run_inactivity_alerts, run_inactivity_label, run_repeated_records,
 )
 from lapsekit.session import new_table_path
-from lapsekit.streaming.ledger_stream import ACTIVITY_COLUMNS, activity_totals_table, current_state
+from lapsekit.streaming.ledger_stream import ACTIVITY_COLUMNS, activity_totals_table, current_state, distinct_records
 
 
 def split_ledger(spark, folder: str, target: str):
@@ -128,3 +128,22 @@ def test_alerts_and_repeats_after_a_restart_and_late_records(spark, odd, tmp_pat
     want = con.execute(STREAM_REPEATED_RECORDS_SQL).fetchdf()
     assert frame_rows(records.select(*want.columns).toPandas()) == frame_rows(want)
     assert records.count() < spark.read.parquet(f"{odd}/bet_ledger.parquet").count()
+
+
+def test_repeats_are_found_without_holding_the_ledger_in_memory(spark, small, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    ledger = spark.read.parquet(f"{small}/bet_ledger.parquet").limit(50)
+    zero = ledger.limit(1)  # the same record with either zero
+    for i, value in enumerate((0.0, -0.0)):
+        ledger = ledger.unionByName(zero.withColumns({"line_no": F.lit(-2 + i).cast("long"), "bet_amount": F.lit(value)}))
+    source = tmp_path / "incoming"
+    source.mkdir()
+    write_part(ledger, str(source), "bet_ledger_1")
+    base = new_table_path(spark, "stream_test")
+    records = run_repeated_records(spark, str(source), f"{base}/out", f"{base}/checkpoint")
+    assert [r.line_no for r in records.filter("line_no < 0").collect()] == [-2]
+    started_with = "".join(r.value for r in spark.read.text(f"{base}/checkpoint/offsets/0").collect())
+    assert "RocksDBStateStoreProvider" in started_with and spark.conf.get(provider) == before
+    plan = distinct_records(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
